@@ -1,0 +1,52 @@
+"""Restartable folds of a series of batches into a table.
+
+The table after each batch is written to ``<state_dir>/run=<n>``; a run folder with its
+success marker is finished. Restarting with the same ``state_dir`` continues after the last
+finished run, reading that state back from storage, so a lost driver or executor costs at
+most the run in progress. Each run reads the previous state from storage, which also keeps
+the plan of every run short.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewatch.sources.files import list_dirs, path_exists
+
+
+def run_folder(state_dir: str, n: int) -> str:
+    return f"{state_dir.rstrip('/')}/run={n:05d}"
+
+
+def finished_runs(spark: SparkSession, state_dir: str) -> list[int]:
+    done = []
+    for name in list_dirs(spark, state_dir):
+        if name.startswith("run=") and path_exists(spark, f"{state_dir.rstrip('/')}/{name}/_SUCCESS"):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def fold_batches(spark: SparkSession, state_dir: str, run_values: Sequence[object],
+                 initial: Callable[[], DataFrame],
+                 step: Callable[[DataFrame, object, int], DataFrame],
+                 after_run: Callable[[int, object], None] | None = None,
+                 stop_after: int | None = None) -> DataFrame:
+    """Applies ``step(state, run_value, n)`` for each run value in order, writing the state
+    after every run. Runs already finished in ``state_dir`` are skipped. ``stop_after``
+    stops after that many runs in total (to pause a long backfill)."""
+    done = finished_runs(spark, state_dir)
+    last = done[-1] if done else -1
+    state = spark.read.parquet(run_folder(state_dir, last)) if last >= 0 else initial()
+    for n, value in enumerate(run_values):
+        if n <= last:
+            continue
+        if stop_after is not None and n >= stop_after:
+            break
+        nxt = step(state, value, n)
+        nxt.write.mode("overwrite").parquet(run_folder(state_dir, n))
+        if after_run is not None:
+            after_run(n, value)
+        state = spark.read.parquet(run_folder(state_dir, n))
+    return state

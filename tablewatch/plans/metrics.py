@@ -112,3 +112,56 @@ def approx_row_count_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         F.percentile_approx("row_count", 0.5, accuracy).cast("bigint").alias("p50_row_count"),
         F.percentile_approx("row_count", 0.95, accuracy).cast("bigint").alias("p95_row_count"),
     )
+
+
+# Reference SQL (DuckDB) for the metric-history jobs.
+SCORED_HISTORY_SQL = """
+with d as (
+  select * from quality_metrics where metric_id is not null
+  qualify row_number() over (partition by metric_id order by collected_at) = 1
+), b as (
+  select *,
+    count(row_count) over w as n, avg(row_count) over w as mean, stddev_samp(row_count) over w as sd,
+    count(max_null_rate) over w as nn, avg(max_null_rate) over w as nmean, stddev_samp(max_null_rate) over w as nsd
+  from d window w as (partition by model_name order by collected_at, metric_id rows between 30 preceding and 1 preceding)
+), z as (
+  select *, case when n >= 10 and sd > 1e-12 then (row_count - mean) / sd end as z,
+            case when nn >= 10 and nsd > 1e-12 then (max_null_rate - nmean) / nsd end as nz
+  from b
+)
+select metric_id, model_name, collected_at, row_count, max_null_rate, n::int as baseline_sample_count,
+  mean as rolling_mean, sd as rolling_stddev, z as z_score,
+  case when n >= 2 then mean - 2.5 * sd end as expected_range_low,
+  case when n >= 2 then mean + 2.5 * sd end as expected_range_high,
+  coalesce(abs(z) > 2.5, false) or coalesce(n >= 10 and sd <= 1e-12
+    and abs(row_count - mean) > greatest(1e-9 * greatest(abs(row_count), abs(mean)), 1e-12), false) as is_volume_anomaly,
+  nmean as max_null_baseline_mean, nsd as max_null_baseline_stddev, nz as null_z_score,
+  coalesce(nz > 2.0, false) or coalesce(nn >= 10 and nsd <= 1e-12 and max_null_rate > nmean + 1e-12, false) as is_null_anomaly
+from z
+"""
+ROLLING_BASELINE_SQL = f"""select metric_id, model_name, collected_at, row_count, baseline_sample_count, rolling_mean,
+  rolling_stddev from ({SCORED_HISTORY_SQL})"""
+Z_SCORE_SQL = f"""select metric_id, model_name, collected_at, z_score, expected_range_low, expected_range_high
+  from ({SCORED_HISTORY_SQL})"""
+VOLUME_ANOMALY_SQL = f"""select metric_id, model_name, collected_at, row_count, is_volume_anomaly from ({SCORED_HISTORY_SQL})"""
+NULL_SURGE_SQL = f"""select metric_id, model_name, collected_at, max_null_rate, max_null_baseline_mean,
+  max_null_baseline_stddev, null_z_score, is_null_anomaly from ({SCORED_HISTORY_SQL})"""
+SCORE_METRIC_HISTORY_SQL = f"""select * exclude (max_null_rate) from ({SCORED_HISTORY_SQL})"""
+LATEST_METRICS_SQL = """
+select lower(trim(model_name)) as model_name, metric_id, collected_at, row_count, null_pk_count,
+  case when row_count = 0 then 0.0 else null_pk_count::double / row_count end as null_pk_rate, max_null_rate, max_null_column
+from quality_metrics where model_name is not null
+qualify row_number() over (partition by lower(trim(model_name)) order by collected_at desc, metric_id desc nulls last) = 1
+"""
+DAILY_LAST_SQL = """
+with d as (
+  select * from quality_metrics where metric_id is not null
+  qualify row_number() over (partition by metric_id order by collected_at) = 1
+), n as (select lower(trim(model_name)) as model_name, collected_at::date as day, collected_at, metric_id, row_count,
+                null_pk_count from d)
+select model_name, day, count(*) over (partition by model_name, day) as runs, row_count, null_pk_count
+from n qualify row_number() over (partition by model_name, day order by collected_at desc, metric_id desc) = 1
+"""
+ROW_COUNT_TREND_SQL = f"select model_name, day, runs, row_count from ({DAILY_LAST_SQL})"
+NULL_PK_TREND_SQL = f"""select model_name, day, null_pk_count,
+  case when row_count = 0 then 0.0 else null_pk_count::double / row_count end as null_pk_rate from ({DAILY_LAST_SQL})"""

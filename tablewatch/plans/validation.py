@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablewatch.functions.dates import parse_ymd
 from tablewatch.operators import checks
 from tablewatch.operators.profile import column_null_profile as profile_columns, table_profile as profile_table
-from tablewatch.plans.warehouse import Warehouse, current_rows
+from tablewatch.plans.warehouse import FACT_LINEITEM_SQL, FACT_ORDERS_SQL, Warehouse, current_rows
 from tablewatch.session import work_dir
 from tablewatch.sources.tables import read_table
 
@@ -292,3 +292,83 @@ def validation_report(spark: SparkSession, data_dir: str, report_dir: str | None
         F.coalesce("errors", F.array().cast("array<string>")).alias("errors"))
     report.coalesce(1).write.mode("overwrite").json(f"{out_dir}/report")
     return results
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the checks above.
+YMD_SQL = "case when regexp_matches(trim({c}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') then try_strptime(trim({c}), '%Y-%m-%d')::date end"
+CHECK_NOT_NULL_SQL = """
+select table_name, column_name, null_count, null_count = 0 as passed from (
+  select 'src_orders' as table_name, 'o_orderkey' as column_name, count(*) filter (where o_orderkey is null) as null_count from src_orders
+  union all select 'src_orders', 'o_custkey', count(*) filter (where o_custkey is null) from src_orders
+  union all select 'src_lineitem', 'l_orderkey', count(*) filter (where l_orderkey is null) from src_lineitem
+  union all select 'src_lineitem', 'l_partkey', count(*) filter (where l_partkey is null) from src_lineitem
+  union all select 'src_lineitem', 'l_suppkey', count(*) filter (where l_suppkey is null) from src_lineitem
+  union all select 'src_lineitem', 'l_linenumber', count(*) filter (where l_linenumber is null) from src_lineitem)
+"""
+CHECK_UNIQUE_SQL = """
+select l_orderkey, l_linenumber, count(*) as occurrences from src_lineitem
+where l_orderkey is not null and l_linenumber is not null group by all having count(*) > 1
+"""
+DUPLICATE_KEY_COUNT_SQL = """
+with k as (
+  select 'src_customer' as table_name, 'c_custkey' as key_columns, count(*) as n from src_customer group by c_custkey
+  union all select 'src_orders', 'o_orderkey', count(*) from src_orders group by o_orderkey
+  union all select 'src_lineitem', 'l_orderkey, l_linenumber', count(*) from src_lineitem group by l_orderkey, l_linenumber)
+select table_name, key_columns, sum(n)::bigint as row_count, sum(n - 1)::bigint as surplus_rows,
+       count(*) filter (where n > 1) as duplicated_keys
+from k group by all
+"""
+CHECK_ACCEPTED_VALUES_SQL = """
+select c_mktsegment as value, count(*) as rows from src_customer
+where c_mktsegment is not null and c_mktsegment not in ('AUTOMOBILE', 'BUILDING', 'FURNITURE', 'MACHINERY', 'HOUSEHOLD')
+group by all
+"""
+MISSING_FOREIGN_KEYS_SQL = """
+with m as (
+  select 'src_orders.o_custkey -> src_customer.c_custkey' as relation, v from
+    (select distinct o_custkey as v from src_orders where o_custkey is not null
+     except select c_custkey from src_customer)
+  union all select 'src_lineitem.l_orderkey -> src_orders.o_orderkey', v from
+    (select distinct l_orderkey as v from src_lineitem where l_orderkey is not null except select o_orderkey from src_orders)
+  union all select 'src_lineitem.l_partkey -> part_extracts.p_partkey', v from
+    (select distinct l_partkey as v from src_lineitem where l_partkey is not null except select p_partkey from part_extracts)
+  union all select 'src_lineitem.l_suppkey -> supplier_extracts.s_suppkey', v from
+    (select distinct l_suppkey as v from src_lineitem where l_suppkey is not null except select s_suppkey from supplier_extracts)
+), r as (select * from (values ('src_orders.o_custkey -> src_customer.c_custkey'),
+    ('src_lineitem.l_orderkey -> src_orders.o_orderkey'), ('src_lineitem.l_partkey -> part_extracts.p_partkey'),
+    ('src_lineitem.l_suppkey -> supplier_extracts.s_suppkey')) t(relation))
+select r.relation, count(m.v) as missing_count,
+       coalesce(list_slice(list_sort(list(m.v) filter (where m.v is not null)), 1, 10), []::bigint[]) as samples
+from r left join m using (relation) group by r.relation
+"""
+CHECK_RELATIONSHIPS_SQL = """
+select * from src_orders o where o_custkey is not null and not exists (select 1 from src_customer c where c.c_custkey = o.o_custkey)
+"""
+CHECK_NONNEGATIVE_SQL = """
+select 'src_customer' as table_name, 'c_acctbal' as column_name, count(*) filter (where c_acctbal < 0) as negative_count from src_customer
+union all select 'src_orders', 'o_totalprice', count(*) filter (where o_totalprice < 0) from src_orders
+union all select 'src_lineitem', 'l_quantity', count(*) filter (where l_quantity < 0) from src_lineitem
+union all select 'src_lineitem', 'l_extendedprice', count(*) filter (where l_extendedprice < 0) from src_lineitem
+union all select 'src_lineitem', 'l_discount', count(*) filter (where l_discount < 0) from src_lineitem
+union all select 'src_lineitem', 'l_tax', count(*) filter (where l_tax < 0) from src_lineitem
+"""
+CHECK_DATE_ORDER_SQL = f"""
+select count(*) as lines,
+  count(*) filter (where {YMD_SQL.format(c='l_receiptdate')} < {YMD_SQL.format(c='l_shipdate')}) as early_receipts,
+  count(*) filter (where (l_shipdate is not null and {YMD_SQL.format(c='l_shipdate')} is null)
+                      or (l_receiptdate is not null and {YMD_SQL.format(c='l_receiptdate')} is null)) as unparsed
+from src_lineitem
+"""
+CHECK_ROW_COUNTS_SQL = """
+with k as (select count(distinct o_orderkey) as k from src_orders)
+select 'src_customer' as table_name, (select count(*) from src_customer) as row_count, 1::bigint as low, null::bigint as high
+union all select 'src_orders', (select count(*) from src_orders), 1, null
+union all select 'src_lineitem', (select count(*) from src_lineitem), (select k from k), (select 7 * k from k)
+"""
+CHECK_ROW_COUNTS_SQL = f"""select table_name, row_count, low, high,
+  coalesce(low <= row_count and (high is null or row_count <= high), false) as passed from ({CHECK_ROW_COUNTS_SQL})"""
+NEGATIVE_PRICE_ROWS_SQL = f"""select * from ({FACT_LINEITEM_SQL}) where extended_price < 0 or discount < 0 or tax < 0"""
+CHILDLESS_ORDERS_SQL = f"""
+select o.order_key from ({FACT_ORDERS_SQL}) o
+where not exists (select 1 from ({FACT_LINEITEM_SQL}) l where l.order_key = o.order_key)
+"""

@@ -210,3 +210,66 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line fact: staged lines whose part and supplier are both in their dimensions."""
     return Warehouse(spark, data_dir).fact_lineitem()
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the models above.
+STG_CUSTOMER_SQL = """
+select c_custkey as customer_key, c_name as customer_name, c_address as address, c_nationkey as nation_key,
+       c_phone as phone, c_acctbal as account_balance, c_mktsegment as market_segment, c_comment as comment
+from src_customer
+"""
+STG_ORDERS_SQL = """
+select o_orderkey as order_key, o_custkey as customer_key, o_orderstatus as order_status, o_totalprice as total_price,
+       o_orderdate as order_date, o_orderpriority as order_priority, o_clerk as clerk, o_shippriority as ship_priority,
+       o_comment as comment
+from src_orders
+"""
+STG_LINEITEM_SQL = """
+select l_orderkey as order_key, l_partkey as part_key, l_suppkey as supplier_key, l_linenumber as line_number,
+       l_quantity as quantity, l_extendedprice as extended_price, l_discount as discount, l_tax as tax,
+       l_returnflag as return_flag, l_linestatus as line_status, l_shipdate as ship_date, l_commitdate as commit_date,
+       l_receiptdate as receipt_date, l_shipinstruct as ship_instruct, l_shipmode as ship_mode, l_comment as comment
+from src_lineitem
+"""
+STG_PART_SQL = """
+with keyed as (
+  select *, max(extracted_at) over (partition by p_partkey) as newest from part_extracts where p_partkey is not null
+), cur as (
+  select distinct p_partkey, p_name, p_mfgr, p_brand, p_type, p_size, p_container, p_retailprice, p_comment
+  from keyed where extracted_at = newest
+  union all
+  select distinct p_partkey, p_name, p_mfgr, p_brand, p_type, p_size, p_container, p_retailprice, p_comment
+  from part_extracts where p_partkey is null
+)
+select p_partkey as part_key, p_name as part_name, p_mfgr as manufacturer, p_brand as brand, p_type as part_type,
+       p_size as part_size, p_container as container, p_retailprice as retail_price, p_comment as comment
+from cur
+"""
+STG_SUPPLIER_SQL = """
+with keyed as (
+  select *, max(extracted_at) over (partition by s_suppkey) as newest from supplier_extracts where s_suppkey is not null
+), cur as (
+  select distinct s_suppkey, s_name, s_address, s_nationkey, s_phone, s_acctbal, s_comment
+  from keyed where extracted_at = newest
+  union all
+  select distinct s_suppkey, s_name, s_address, s_nationkey, s_phone, s_acctbal, s_comment
+  from supplier_extracts where s_suppkey is null
+)
+select s_suppkey as supplier_key, s_name as supplier_name, s_address as address, s_nationkey as nation_key,
+       s_phone as phone, s_acctbal as account_balance, s_comment as comment
+from cur
+"""
+DIM_CUSTOMER_SQL = f"select * exclude (comment) from ({STG_CUSTOMER_SQL})"
+DIM_PART_SQL = f"select * exclude (comment) from ({STG_PART_SQL})"
+DIM_SUPPLIER_SQL = f"select * exclude (comment) from ({STG_SUPPLIER_SQL})"
+FACT_ORDERS_SQL = f"""
+select o.order_key, o.customer_key, o.order_status, o.total_price, o.order_date, o.order_priority, o.ship_priority
+from ({STG_ORDERS_SQL}) o join ({DIM_CUSTOMER_SQL}) c on o.customer_key = c.customer_key
+"""
+FACT_LINEITEM_SQL = f"""
+select l.order_key, l.part_key, l.supplier_key, l.line_number, l.quantity, l.extended_price, l.discount, l.tax,
+       l.return_flag, l.line_status, l.ship_date, l.commit_date, l.receipt_date, l.ship_mode
+from ({STG_LINEITEM_SQL}) l
+join ({DIM_PART_SQL}) p on l.part_key = p.part_key
+join ({DIM_SUPPLIER_SQL}) s on l.supplier_key = s.supplier_key
+"""

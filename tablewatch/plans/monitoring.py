@@ -20,7 +20,7 @@ from tablewatch.functions.names import norm_name
 from tablewatch.operators.anomaly import BASELINE_ROWS, null_scores, score_series, volume_scores
 from tablewatch.operators.history import append_history
 from tablewatch.operators.incidents import incident_table, judged_events, open_incidents
-from tablewatch.operators.profile import column_null_profile, table_profile
+from tablewatch.operators.profile import column_null_profile, profile_from_columns
 from tablewatch.plans.metrics import METRIC_ORDER, SCORE_COLUMNS, distinct_metrics
 from tablewatch.plans.warehouse import MODEL_KEYS, Warehouse
 from tablewatch.session import work_dir
@@ -106,14 +106,12 @@ def collect_quality(spark: SparkSession, models: dict[str, DataFrame], quality_m
     against each model's newest thirty stored rows, incident links, and the appended
     metric, column and incident tables under ``out_dir``."""
     at = F.lit(run_at).cast("timestamp_ntz")
-    profiles = None
     columns = None
     for name, df in models.items():
-        p = table_profile(df, MODEL_KEYS[name]).select(F.lit(name).alias("model_name"), "*")
-        c = column_null_profile(df).select(F.lit(name).alias("model_name"), "column_name", "null_count", "null_rate")
-        profiles = p if profiles is None else profiles.unionByName(p)
+        c = column_null_profile(df).select(F.lit(name).alias("model_name"), "*")
         columns = c if columns is None else columns.unionByName(c)
-    profiles = profiles.cache()
+    columns = columns.cache()
+    profiles = profile_from_columns(columns, {name: MODEL_KEYS[name] for name in models})
     base = history_baselines(newest_history(quality_metrics))
     j = profiles.join(base, "model_name", "left").withColumns({
         "baseline_sample_count": F.coalesce("baseline_sample_count", F.lit(0)),

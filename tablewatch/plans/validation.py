@@ -181,26 +181,25 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str, rsd: float = 0
                               exact_below: int = 1000) -> DataFrame:
     """Approximate distinct non-null values of every line-item column, and exact null counts.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) are merged map-side in one
-    scan. Columns whose estimate is under ``exact_below`` are then counted exactly: a
-    distinct over (column, value) of those columns only, whose partial aggregate keeps the
-    shuffle to at most ``exact_below`` values per column and partition."""
+    Values are read once in long form (column, value as text) and one HyperLogLog++ sketch
+    per column (relative standard deviation ``rsd``) is merged map-side, so the shuffle
+    carries one sketch per column and partition. Columns whose estimate is under
+    ``exact_below`` are then counted exactly: a distinct over (column, value) of those
+    columns only, whose partial aggregate keeps the shuffle to at most ``exact_below``
+    values per column and partition."""
     lines = _src(spark, data_dir, "src_lineitem")
     cols = lines.columns
-    wide = lines.agg(*[F.approx_count_distinct(c, rsd).alias(f"__a{i}") for i, c in enumerate(cols)],
-                     *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
-    long = wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__a{i}").cast("bigint").alias("approx_distinct"),
-                 F.col(f"__n{i}").cast("bigint").alias("exact_nulls")) for i, c in enumerate(cols)])))
-    long = long.cache()
-    small = [r["column_name"] for r in long.where(F.col("approx_distinct") < exact_below).select("column_name").collect()]
+    pairs = ", ".join(f"'{c}', cast(`{c}` as string)" for c in cols)
+    long_values = lines.select(F.expr(f"stack({len(cols)}, {pairs}) as (column_name, value)"))
+    sketches = long_values.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
+        F.count_if(F.col("value").isNull()).cast("bigint").alias("exact_nulls")).cache()
+    small = [r["column_name"] for r in sketches.where(F.col("approx_distinct") < exact_below).select("column_name").collect()]
     if not small:
-        return long
-    pairs = ", ".join(f"'{c}', cast(`{c}` as string)" for c in small)
-    exact = (lines.select(F.expr(f"stack({len(small)}, {pairs}) as (column_name, value)"))
-             .where(F.col("value").isNotNull()).distinct()
+        return sketches
+    exact = (long_values.where(F.col("column_name").isin(small) & F.col("value").isNotNull()).distinct()
              .groupBy("column_name").agg(F.count("*").alias("__exact")))
-    return (long.join(exact, "column_name", "left")
+    return (sketches.join(exact, "column_name", "left")
             .select("column_name",
                     F.when(F.col("column_name").isin(small), F.coalesce(F.col("__exact"), F.lit(0)))
                     .otherwise(F.col("approx_distinct")).cast("bigint").alias("approx_distinct"),

@@ -42,3 +42,21 @@ def load_audit_of(raw: DataFrame, source_col: str = "_source", key: str = "o_ord
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and newest load time of the raw order table per source label."""
     return load_audit_of(read_table(spark, data_dir, "raw_orders"))
+
+
+# Reference SQL (DuckDB) for the column jobs.
+MAP_COLUMNS_SQL = """
+select c_custkey, c_name, c_address, c_nationkey, c_phone, c_acctbal as c_accountbalance,
+  c_mktsegment as c_marketsegment, c_comment from src_customer
+"""
+AUDIT_COLUMNS_SQL = """
+select *, timestamp '2026-12-01 00:00:00' as _loaded_at, 'postgres' as _source from src_orders
+"""
+EVOLVE_SCHEMA_SQL = """
+select *, null::timestamp as _loaded_at, 'postgres' as _source from src_orders
+"""
+LOAD_AUDIT_SQL = """
+select _source, count(*) as rows, count(*) filter (where o_orderkey is null) as null_key_rows,
+  min(_loaded_at) as first_loaded_at, max(_loaded_at) as last_loaded_at
+from raw_orders group by _source
+"""

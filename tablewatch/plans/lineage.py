@@ -70,3 +70,47 @@ def manifest_diff(manifests: DataFrame) -> DataFrame:
 def lineage_manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in the lineage between the two newest builds."""
     return manifest_diff(_manifests(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the lineage jobs; the search uses a bounded recursive CTE.
+NEWEST_MANIFEST_SQL = """
+select * from manifest_nodes where generated_at = (select max(generated_at) from manifest_nodes)
+qualify row_number() over (partition by invocation_id, node_id) = 1
+"""
+KEPT_NODES_SQL = f"""
+select * from ({NEWEST_MANIFEST_SQL}) where json_extract_string(node_json, '$.resource_type') in ('model', 'snapshot')
+"""
+LINEAGE_NODES_SQL = f"""
+select node_id, json_extract_string(node_json, '$.name') as name, json_extract_string(node_json, '$.resource_type') as resource_type,
+  coalesce(json_extract_string(node_json, '$.schema'), '') as schema_name,
+  coalesce(json_extract_string(node_json, '$.database'), '') as database_name,
+  coalesce(list_sort(json_keys(json_extract(node_json, '$.columns'))), []::varchar[]) as columns,
+  generated_at as captured_at
+from ({KEPT_NODES_SQL})
+"""
+LINEAGE_EDGES_SQL = f"""
+select unnest(json_extract_string(node_json, '$.depends_on.nodes[*]')) as upstream_node, node_id as downstream_node,
+  generated_at as parsed_at
+from ({KEPT_NODES_SQL})
+"""
+DISTINCT_EDGES_SQL = f"""
+select distinct upstream_node, downstream_node from ({LINEAGE_EDGES_SQL})
+where upstream_node is not null and downstream_node is not null
+"""
+LINEAGE_GRAPH_SQL = f"""
+with e as ({DISTINCT_EDGES_SQL}), v as (
+  select upstream_node as node_id, 0 as i, 1 as o from e union all select downstream_node, 1, 0 from e)
+select node_id, sum(i)::bigint as in_degree, sum(o)::bigint as out_degree from v group by node_id
+"""
+DOWNSTREAM_ASSETS_SQL = f"""
+with recursive e as ({DISTINCT_EDGES_SQL}),
+walk(root, node, depth) as (
+  select upstream_node, downstream_node, 1 from e
+  union
+  select w.root, e.downstream_node, w.depth + 1 from walk w join e on e.upstream_node = w.node
+  where w.depth < (select count(*) from e))
+select root, node as node_id, min(depth)::int as depth from walk where node <> root group by root, node
+"""
+LINEAGE_DEPTH_DISTRIBUTION_SQL = f"""
+select root, depth, count(*) as descendants from ({DOWNSTREAM_ASSETS_SQL}) group by root, depth
+"""

@@ -371,3 +371,34 @@ CHILDLESS_ORDERS_SQL = f"""
 select o.order_key from ({FACT_ORDERS_SQL}) o
 where not exists (select 1 from ({FACT_LINEITEM_SQL}) l where l.order_key = o.order_key)
 """
+
+# Source columns, in order, of the profiled tables (for the profile SQL below).
+PROFILED_COLUMNS = {
+    "src_customer": ["c_custkey", "c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal", "c_mktsegment",
+                     "c_comment"],
+    "src_orders": ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority",
+                   "o_clerk", "o_shippriority", "o_comment"],
+    "src_lineitem": ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_extendedprice",
+                     "l_discount", "l_tax", "l_returnflag", "l_linestatus", "l_shipdate", "l_commitdate",
+                     "l_receiptdate", "l_shipinstruct", "l_shipmode", "l_comment"],
+}
+
+
+def _null_profile_sql(table: str) -> str:
+    parts = [f"select {i + 1} as ordinal, '{c}' as column_name, count(*) as row_count, "
+             f"count(*) filter (where {c} is null) as null_count from {table}"
+             for i, c in enumerate(PROFILED_COLUMNS[table])]
+    body = " union all ".join(parts)
+    return (f"select ordinal, column_name, row_count, null_count, "
+            f"case when row_count = 0 then 0.0 else null_count::double / row_count end as null_rate from ({body})")
+
+
+COLUMN_NULL_PROFILE_SQL = _null_profile_sql("src_lineitem")
+TABLE_PROFILE_SQL = " union all ".join(
+    f"""select * from (select '{t}' as table_name, max(row_count) as row_count,
+      max(null_count) filter (where column_name = '{k}') as null_pk_count,
+      max(null_rate) filter (where column_name = '{k}') as null_pk_rate,
+      arg_max(column_name, null_rate * 1e6 - ordinal) filter (where column_name <> '{k}') as max_null_column,
+      coalesce(max(null_rate) filter (where column_name <> '{k}'), 0.0) as max_null_rate
+      from ({_null_profile_sql(t)}))"""
+    for t, k in PROFILE_KEYS.items())

@@ -55,7 +55,7 @@ def check_accepted_values(df: DataFrame, column: str, accepted: Sequence[str], c
 def missing_parent_values(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Distinct non-null child values with no equal parent value (one column ``value``)."""
     values = child.where(F.col(child_col).isNotNull()).select(F.col(child_col).alias("value")).distinct()
-    parents = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("value"))
+    parents = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("value")).distinct()
     return values.join(parents, "value", "left_anti")
 
 
@@ -76,7 +76,7 @@ def missing_foreign_keys(child: DataFrame, child_col: str, parent: DataFrame, pa
 
 def check_relationships(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Every child row whose non-null key equals no parent key; NULL keys pass."""
-    parents = parent.select(F.col(parent_col).alias("__parent")).where(F.col("__parent").isNotNull())
+    parents = parent.select(F.col(parent_col).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()
     return (child.where(F.col(child_col).isNotNull())
             .join(parents, F.col(child_col) == F.col("__parent"), "left_anti"))
 
@@ -106,7 +106,7 @@ def date_order_counts(df: DataFrame, earlier: str, later: str) -> DataFrame:
 
 def rows_without_children(parent: DataFrame, parent_col: str, child: DataFrame, child_col: str) -> DataFrame:
     """Parent rows whose key equals no child key; a NULL key never matches, so it is kept."""
-    children = child.select(F.col(child_col).alias("__child")).where(F.col("__child").isNotNull())
+    children = child.select(F.col(child_col).alias("__child")).where(F.col("__child").isNotNull()).distinct()
     return parent.join(children, F.col(parent_col) == F.col("__child"), "left_anti")
 
 
@@ -122,3 +122,25 @@ def row_count_bounds(counts: DataFrame, bounds: Mapping[str, tuple[Column, Colum
     return out.withColumn("passed", F.coalesce(
         (F.col("low") <= F.col("row_count")) & (F.col("high").isNull() | (F.col("row_count") <= F.col("high"))),
         F.lit(False)))
+
+
+def fused_table_checks(df: DataFrame, not_null: Sequence[str] = (), nonnegative: Sequence[str] = (),
+                       date_order: tuple[str, str] | None = None) -> DataFrame:
+    """Null, sign and date-order failures of one table from a single aggregate, in long form
+    (check_type, column_names, failures)."""
+    entries = []
+    aggs = []
+    for i, c in enumerate(not_null):
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__nn{i}"))
+        entries.append(("not_null", c, f"__nn{i}"))
+    for i, c in enumerate(nonnegative):
+        aggs.append(F.count_if(F.col(c) < 0).alias(f"__neg{i}"))
+        entries.append(("nonnegative", c, f"__neg{i}"))
+    if date_order is not None:
+        earlier, later = date_order
+        aggs.append(F.count_if(parse_ymd(later) < parse_ymd(earlier)).alias("__dates"))
+        entries.append(("date_order", f"{earlier}, {later}", "__dates"))
+    wide = df.agg(*aggs)
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("check_type"), F.lit(cols).alias("column_names"),
+                 F.col(name).cast("bigint").alias("failures")) for kind, cols, name in entries])))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablewatch.functions.dates import parse_ymd
 from tablewatch.operators import checks
 from tablewatch.operators.profile import column_null_profile as profile_columns, table_profile as profile_table
 from tablewatch.plans.warehouse import FACT_LINEITEM_SQL, FACT_ORDERS_SQL, Warehouse, current_rows
@@ -214,7 +213,8 @@ def _current(spark, data_dir, table, key):
 
 def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per check of the source suite (table_name, check_type, column_names,
-    failures, passed). Each table's unique, not-null and sign checks are one aggregate."""
+    failures, passed). Each table's not-null, sign and date checks are one aggregate; the
+    key check is one grouped count and each foreign key one distinct anti join."""
     customer = _src(spark, data_dir, "src_customer")
     orders = _src(spark, data_dir, "src_orders")
     lines = _src(spark, data_dir, "src_lineitem")
@@ -233,13 +233,14 @@ def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         add(table, "unique", ", ".join(keys),
             checks.duplicate_key_count(df, keys).select(F.col("surplus_rows").alias("failures")))
 
-    not_null = [("src_customer", customer, ["c_custkey"]), ("supplier_extracts", suppliers, ["s_suppkey"]),
-                ("part_extracts", parts, ["p_partkey"]), ("src_orders", orders, ["o_orderkey", "o_custkey"]),
-                ("src_lineitem", lines, ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"])]
-    for table, df, cols in not_null:
-        nulls = checks.null_counts(df, cols)
-        rows.append(nulls.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check_type"),
-                                 F.col("column_name").alias("column_names"), F.col("null_count").cast("bigint").alias("failures")))
+    fused = [("src_customer", customer, ["c_custkey"], [], None),
+             ("supplier_extracts", suppliers, ["s_suppkey"], [], None),
+             ("part_extracts", parts, ["p_partkey"], [], None),
+             ("src_orders", orders, ["o_orderkey", "o_custkey"], ["o_totalprice"], None),
+             ("src_lineitem", lines, ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"],
+              ["l_quantity", "l_extendedprice", "l_discount", "l_tax"], ("l_shipdate", "l_receiptdate"))]
+    for table, df, nn, neg, dates in fused:
+        rows.append(checks.fused_table_checks(df, nn, neg, dates).select(F.lit(table).alias("table_name"), "*"))
 
     fks = [("src_orders", orders, "o_custkey", customer, "c_custkey"),
            ("src_lineitem", lines, "l_orderkey", orders, "o_orderkey"),
@@ -249,15 +250,6 @@ def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         add(table, "foreign_key", ccol,
             checks.missing_parent_values(child, ccol, parent, pcol).agg(F.count("*").alias("failures")))
 
-    for table, df, cols in [("src_orders", orders, ["o_totalprice"]),
-                            ("src_lineitem", lines, ["l_quantity", "l_extendedprice", "l_discount", "l_tax"])]:
-        neg = checks.negative_counts(df, cols)
-        rows.append(neg.select(F.lit(table).alias("table_name"), F.lit("nonnegative").alias("check_type"),
-                               F.col("column_name").alias("column_names"), F.col("negative_count").cast("bigint").alias("failures")))
-
-    add("src_lineitem", "date_order", "l_shipdate, l_receiptdate",
-        lines.agg(F.count_if(parse_ymd("l_receiptdate") < parse_ymd("l_shipdate")).alias("failures")))
-
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -402,3 +394,55 @@ TABLE_PROFILE_SQL = " union all ".join(
       coalesce(max(null_rate) filter (where column_name <> '{k}'), 0.0) as max_null_rate
       from ({_null_profile_sql(t)}))"""
     for t, k in PROFILE_KEYS.items())
+
+def _unique_sql(table: str, source: str, cols: str) -> str:
+    return (f"select '{table}' as table_name, 'unique' as check_type, '{cols}' as column_names, "
+            f"(select count(*) from {source}) - (select count(*) from (select distinct {cols} from {source})) as failures")
+
+
+def _current_sql(extracts: str, key: str, cols: str) -> str:
+    return f"""(select distinct {cols} from (select *, max(extracted_at) over (partition by {key}) as newest
+      from {extracts} where {key} is not null) where extracted_at = newest
+      union all select distinct {cols} from {extracts} where {key} is null)"""
+
+
+_PART_COLS = "p_partkey, p_name, p_mfgr, p_brand, p_type, p_size, p_container, p_retailprice, p_comment"
+_SUPPLIER_COLS = "s_suppkey, s_name, s_address, s_nationkey, s_phone, s_acctbal, s_comment"
+_PARTS = _current_sql("part_extracts", "p_partkey", _PART_COLS)
+_SUPPLIERS = _current_sql("supplier_extracts", "s_suppkey", _SUPPLIER_COLS)
+
+
+def _nn_sql(table: str, source: str, col: str) -> str:
+    return (f"select '{table}', 'not_null', '{col}', (select count(*) from {source} where {col} is null)")
+
+
+def _fk_sql(table: str, child: str, ccol: str, parent: str, pcol: str) -> str:
+    return (f"select '{table}', 'foreign_key', '{ccol}', (select count(*) from (select distinct {ccol} from {child} "
+            f"where {ccol} is not null except select {pcol} from {parent}))")
+
+
+def _neg_sql(table: str, col: str) -> str:
+    return f"select '{table}', 'nonnegative', '{col}', (select count(*) from {table} where {col} < 0)"
+
+
+VALIDATION_CHECKS_SQL = "select *, failures = 0 as passed from (" + " union all ".join([
+    _unique_sql("src_customer", "src_customer", "c_custkey"),
+    _unique_sql("supplier_extracts", _SUPPLIERS, "s_suppkey"),
+    _unique_sql("part_extracts", _PARTS, "p_partkey"),
+    _unique_sql("src_orders", "src_orders", "o_orderkey"),
+    _unique_sql("src_lineitem", "src_lineitem", "l_orderkey, l_linenumber"),
+    _nn_sql("src_customer", "src_customer", "c_custkey"),
+    _nn_sql("supplier_extracts", _SUPPLIERS, "s_suppkey"),
+    _nn_sql("part_extracts", _PARTS, "p_partkey"),
+    _nn_sql("src_orders", "src_orders", "o_orderkey"),
+    _nn_sql("src_orders", "src_orders", "o_custkey"),
+    *[_nn_sql("src_lineitem", "src_lineitem", c) for c in ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"]],
+    _fk_sql("src_orders", "src_orders", "o_custkey", "src_customer", "c_custkey"),
+    _fk_sql("src_lineitem", "src_lineitem", "l_orderkey", "src_orders", "o_orderkey"),
+    _fk_sql("src_lineitem", "src_lineitem", "l_partkey", _PARTS, "p_partkey"),
+    _fk_sql("src_lineitem", "src_lineitem", "l_suppkey", _SUPPLIERS, "s_suppkey"),
+    _neg_sql("src_orders", "o_totalprice"),
+    *[_neg_sql("src_lineitem", c) for c in ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]],
+    "select 'src_lineitem', 'date_order', 'l_shipdate, l_receiptdate', (select count(*) from src_lineitem where "
+    + YMD_SQL.format(c="l_receiptdate") + " < " + YMD_SQL.format(c="l_shipdate") + ")",
+]) + ")"

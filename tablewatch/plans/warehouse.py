@@ -12,7 +12,7 @@ AQE splits skewed key partitions (one customer or supplier can carry a large sha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablewatch.operators.columns import rename_select
 from tablewatch.sources.tables import read_table
@@ -68,16 +68,16 @@ def current_rows(extracts: DataFrame, key: str, extracted_at: str = "extracted_a
     the distinct rows of the newest extract that holds the key (differing rows there are all
     kept); rows with a null key, each distinct row once. ``extracted_at`` is dropped.
 
-    One shuffle on the key computes the newest extract per key; a key appears at most once
-    per extract (plus in-extract repeats), so no key partition can grow beyond the number of
-    extracts times its repeats."""
+    Exact copies are dropped first by a partial aggregate, so a row repeated millions of
+    times costs one row per partition in the shuffle. The newest extract per key is a
+    grouped ``max`` merged map-side, joined back on (key, time); a key with many distinct
+    rows is split by AQE's skew join rather than gathered into one task."""
     cols = [c for c in extracts.columns if c != extracted_at]
-    keyed = extracts.where(F.col(key).isNotNull())
-    newest = F.max(extracted_at).over(Window.partitionBy(key))
-    current = (keyed.withColumn("__newest", newest)
-               .where(F.col(extracted_at) == F.col("__newest"))
-               .select(*cols).distinct())
-    null_keys = extracts.where(F.col(key).isNull()).select(*cols).distinct()
+    distinct = extracts.distinct()
+    keyed = distinct.where(F.col(key).isNotNull())
+    newest = keyed.groupBy(key).agg(F.max(extracted_at).alias(extracted_at))
+    current = keyed.join(newest, [key, extracted_at], "left_semi").select(*cols).distinct()
+    null_keys = distinct.where(F.col(key).isNull()).select(*cols).distinct()
     return current.unionByName(null_keys)
 
 

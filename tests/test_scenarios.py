@@ -11,6 +11,7 @@ from tablewatch.operators import lineage as lin
 from tablewatch.operators import schema as sch
 from tablewatch.operators.freshness import freshness_checks, newest_overrides
 from tablewatch.plans.build import manifest_rows
+from tablewatch.operators.profile import table_profile
 from tablewatch.plans.monitoring import collect_quality
 from tablewatch.plans.warehouse import MODEL_NAMES, Warehouse
 
@@ -39,11 +40,14 @@ def _history(spark, model, counts, rates):
 def test_volume_drop_alarms(spark, wh, tmp_path):
     clean = wh.fact_lineitem()
     n = clean.count()
-    history = _history(spark, "fact_lineitem", [n + d for d in [-3, 2, 0, 1, -2, 3, -1, 0, 2, -2]], [0.0] * 10)
+    rate = table_profile(clean, "order_key").first().max_null_rate
+    history = _history(spark, "fact_lineitem", [n + d for d in [-3, 2, 0, 1, -2, 3, -1, 0, 2, -2]],
+                       [rate + d * 1e-3 for d in [1, -1, 2, -2, 0, 1, -1, 2, -2, 0]])
     dropped = clean.where(F.col("order_key") % 4 != 0)
     out = collect_quality(spark, {"fact_lineitem": dropped}, history, _incidents(spark), str(tmp_path)).first()
     assert out.is_volume_anomaly and out.z_score < -2.5 and out.volume_incident_id.startswith("INC-")
-    assert spark.read.parquet(str(tmp_path / "incidents")).where("status = 'DETECTED'").count() == 1
+    detected = spark.read.parquet(str(tmp_path / "incidents")).where("status = 'DETECTED'")
+    assert [r.incident_type for r in detected.collect()] == ["volume_anomaly"]
 
 
 def test_null_surge_alarms_on_customer_key(spark, wh, tmp_path):

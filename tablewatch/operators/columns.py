@@ -68,30 +68,38 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
     return F.when(F.trim(text) != "", text.try_cast(data_type))
 
 
-def conform_types(df: DataFrame, target: T.StructType, row_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+def conform_types(df: DataFrame, target: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Lands every column as text, then casts each to the target field of the same name.
 
     Returns ``(typed_rows, rejects)``. A row with any failing cast is left out of the typed
-    rows; rejects hold one row per failed value with the column name and its text. The typed
-    rows and the rejects come from one pass over a single projected plan."""
+    rows; rejects hold one row per failed value with the column name and its text. A
+    column that already has its target type is passed through as it is: rendering it as
+    text and casting it back is the identity, and cannot fail. The typed rows and the
+    rejects come from one projected plan, so callers that write both should persist the
+    input batch first."""
     types = {f.name: f.dataType for f in target.fields}
     source_types = {f.name: f.dataType for f in df.schema.fields}
     names = [n for n in df.columns if n in types]
-    texts = {n: as_text(F.col(n), source_types[n]) for n in names}
-    landed = df.select(*[texts[n].alias(n) for n in names])
-    casted = landed.select(
-        *[F.col(n).alias(f"__text_{n}") for n in names],
-        *[from_text(F.col(n), types[n]).alias(n) for n in names],
+    changing = [n for n in names if source_types[n] != types[n]]
+    texts = {n: as_text(F.col(n), source_types[n]) for n in changing}
+    casted = df.select(
+        *[F.col(n) for n in names if n not in texts],
+        *[texts[n].alias(f"__text_{n}") for n in changing],
+    ).select(
+        *[F.col(c) for c in [n for n in names if n not in texts]],
+        *[F.col(f"__text_{n}") for n in changing],
+        *[from_text(F.col(f"__text_{n}"), types[n]).alias(n) for n in changing],
     )
     failed = [
         F.when(F.col(f"__text_{n}").isNotNull() & (F.trim(F.col(f"__text_{n}")) != "") & F.col(n).isNull(),
                F.struct(F.lit(n).alias("column_name"), F.col(f"__text_{n}").alias("text")))
-        for n in names
+        for n in changing
         if not isinstance(types[n], T.StringType)
     ]
-    flagged = casted.withColumn("__failures", F.filter(F.array(*failed), lambda x: x.isNotNull())
-                                if failed else F.array().cast("array<struct<column_name:string,text:string>>"))
+    no_failures = F.array().cast("array<struct<column_name:string,text:string>>")
+    flagged = casted.withColumn("__failures", F.filter(F.array(*failed), lambda x: x.isNotNull()) if failed else no_failures)
     good = flagged.where(F.size("__failures") == 0).select(*[F.col(n).cast(types[n]) for n in names])
     rejects = (flagged.where(F.size("__failures") > 0)
-               .select(*[F.col(f"__text_{n}").alias(n) for n in names], F.inline("__failures")))
+               .select(*[(F.col(f"__text_{n}") if n in texts else as_text(F.col(n), source_types[n])).alias(n)
+                         for n in names], F.inline("__failures")))
     return good, rejects

@@ -1,6 +1,6 @@
 """Incident log: replaying create / detect / resolve / rank requests into incident rows.
 
-An incident moves INJECTED -> DETECTED -> RESOLVED. Requests are judged in ``event_at``
+An incident moves INJECTED -> DETECTED -> RESOLVED. Requests are decided in ``event_at``
 order, ties by ``event_id``, and an illegal request leaves the incident unchanged, so each
 transition happens at most once and its position in the order decides every later
 verdict:
@@ -36,7 +36,7 @@ def _pos() -> Column:
     return F.struct(F.col("event_at"), F.col("event_id"))
 
 
-def judged_events(events: DataFrame) -> DataFrame:
+def request_verdicts(events: DataFrame) -> DataFrame:
     """Every distinct request with its normalised fields, the per-incident positions of the
     accepted transitions, and ``accepted`` / ``reason`` verdicts."""
     ev = events.dropDuplicates(["event_id"]).withColumns({
@@ -88,9 +88,9 @@ def judged_events(events: DataFrame) -> DataFrame:
     return ev.withColumns({"accepted": accepted, "reason": reason})
 
 
-def incident_table(judged: DataFrame) -> DataFrame:
+def incident_table(verdicts: DataFrame) -> DataFrame:
     """The incident rows the accepted requests produce, one per created incident."""
-    acc = judged.where("accepted")
+    acc = verdicts.where("accepted")
     create = acc.where(F.col("action") == "create").select(
         "incident_id", F.col("__type").alias("incident_type"), F.col("__model").alias("affected_model"),
         F.col("event_at").alias("injected_at"), F.col("__sev").alias("__create_sev"),
@@ -117,8 +117,8 @@ def incident_table(judged: DataFrame) -> DataFrame:
     )
 
 
-def rejected_events(judged: DataFrame) -> DataFrame:
-    return judged.where(~F.col("accepted")).select("event_id", "incident_id", "action", "event_at", "reason")
+def rejected_events(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(~F.col("accepted")).select("event_id", "incident_id", "action", "event_at", "reason")
 
 
 def open_incidents(incidents: DataFrame) -> DataFrame:
@@ -139,5 +139,5 @@ def incident_timings(incidents: DataFrame) -> DataFrame:
         seconds_between("detected_at", "resolved_at").alias("mttr_seconds"))
 
 
-def outcomes(judged: DataFrame, action: str) -> DataFrame:
-    return judged.where(F.col("action") == action)
+def outcomes(verdicts: DataFrame, action: str) -> DataFrame:
+    return verdicts.where(F.col("action") == action)

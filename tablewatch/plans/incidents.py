@@ -11,19 +11,19 @@ from tablewatch.session import work_dir
 from tablewatch.sources.tables import read_table
 
 
-def judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.judged_events(read_table(spark, data_dir, "incident_events"))
+def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.request_verdicts(read_table(spark, data_dir, "incident_events"))
 
 
 def incidents_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.incident_table(judged(spark, data_dir))
+    return ops.incident_table(verdicts(spark, data_dir))
 
 
 def apply_incident_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replays the request log into the incident table; rejected requests and their reasons
     are written beside the new table."""
     out = out_dir or work_dir(spark, "incidents")
-    j = judged(spark, data_dir).cache()
+    j = verdicts(spark, data_dir).cache()
     ops.rejected_events(j).write.mode("overwrite").parquet(f"{out}/rejected_events")
     ops.incident_table(j).write.mode("overwrite").parquet(f"{out}/incidents")
     j.unpersist()
@@ -32,7 +32,7 @@ def apply_incident_events(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def incident_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of every create request, with normalised type and severity when accepted."""
-    j = ops.outcomes(judged(spark, data_dir), "create")
+    j = ops.outcomes(verdicts(spark, data_dir), "create")
     return j.select("event_id", "incident_id", "accepted", "reason",
                     F.when(F.col("accepted"), F.col("__type")).alias("incident_type"),
                     F.when(F.col("accepted"), F.col("__sev")).alias("severity"),
@@ -41,22 +41,22 @@ def incident_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of every detect request."""
-    return ops.outcomes(judged(spark, data_dir), "detect").select("event_id", "incident_id", "accepted", "reason")
+    return ops.outcomes(verdicts(spark, data_dir), "detect").select("event_id", "incident_id", "accepted", "reason")
 
 
 def incident_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of every resolve request."""
-    return ops.outcomes(judged(spark, data_dir), "resolve").select("event_id", "incident_id", "accepted", "reason")
+    return ops.outcomes(verdicts(spark, data_dir), "resolve").select("event_id", "incident_id", "accepted", "reason")
 
 
 def incident_actual_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of every hand-verified rank request."""
-    return ops.outcomes(judged(spark, data_dir), "rank").select("event_id", "incident_id", "actual_rank", "accepted", "reason")
+    return ops.outcomes(verdicts(spark, data_dir), "rank").select("event_id", "incident_id", "actual_rank", "accepted", "reason")
 
 
 def incident_merge_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's details: its create details merged with its accepted detect's."""
-    j = judged(spark, data_dir).where("accepted")
+    j = verdicts(spark, data_dir).where("accepted")
     c = j.where(F.col("action") == "create").select("incident_id", F.col("details").alias("__c"))
     d = j.where(F.col("action") == "detect").select("incident_id", F.col("details").alias("__d"))
     return c.join(d, "incident_id", "left").select(

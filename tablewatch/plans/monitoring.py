@@ -20,7 +20,7 @@ from tablewatch.functions.ids import hashed_id, hashed_uuid
 from tablewatch.functions.names import norm_name
 from tablewatch.operators.anomaly import BASELINE_ROWS, null_scores, score_series, volume_scores
 from tablewatch.operators.history import append_history
-from tablewatch.operators.incidents import incident_table, judged_events, open_incidents
+from tablewatch.operators.incidents import incident_table, request_verdicts, open_incidents
 from tablewatch.operators.profile import column_null_profile, profile_from_columns
 from tablewatch.plans.metrics import METRIC_ORDER, SCORE_COLUMNS, distinct_metrics
 from tablewatch.plans.warehouse import MODEL_KEYS, Warehouse
@@ -143,7 +143,7 @@ def collect_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality run over the ten built models."""
     wh = Warehouse(spark, data_dir)
     models = {name: wh.model(name) for name in MODEL_KEYS}
-    incidents = incident_table(judged_events(read_table(spark, data_dir, "incident_events"))).persist(StorageLevel.MEMORY_AND_DISK)
+    incidents = incident_table(request_verdicts(read_table(spark, data_dir, "incident_events"))).persist(StorageLevel.MEMORY_AND_DISK)
     out = work_dir(spark, "quality")
     collect_quality(spark, models, read_table(spark, data_dir, "quality_metrics"), incidents, out)
     incidents.unpersist()
@@ -216,7 +216,7 @@ def correlate(scored: DataFrame, incidents: DataFrame) -> tuple[DataFrame, DataF
 def incident_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links the current quality alarms to incidents; the updated incident table is written."""
     scored = score_series(distinct_metrics(read_table(spark, data_dir, "quality_metrics")), ["model_name"], METRIC_ORDER)
-    incidents = incident_table(judged_events(read_table(spark, data_dir, "incident_events"))).persist(StorageLevel.MEMORY_AND_DISK)
+    incidents = incident_table(request_verdicts(read_table(spark, data_dir, "incident_events"))).persist(StorageLevel.MEMORY_AND_DISK)
     links, updated = correlate(scored, incidents)
     out = work_dir(spark, "correlate")
     updated.write.mode("overwrite").parquet(f"{out}/incidents")
@@ -258,7 +258,7 @@ def daily_observability_run(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "schema_registry")
     snaps = schemas.capture_schemas(spark, data_dir, registry, registry_out=f"{run}/schema_registry")
     steps.append(("schema_baseline", snaps))
-    incidents = incident_table(judged_events(read_table(spark, data_dir, "incident_events"))).persist(StorageLevel.MEMORY_AND_DISK)
+    incidents = incident_table(request_verdicts(read_table(spark, data_dir, "incident_events"))).persist(StorageLevel.MEMORY_AND_DISK)
     quality = {n: models[n] for n in MODEL_KEYS}
     metrics_rows = collect_quality(spark, quality, read_table(spark, data_dir, "quality_metrics"), incidents, f"{run}/quality")
     steps.append(("collect_metrics", metrics_rows))

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from conftest import data_root
-from tablewatch.operators.incidents import INCIDENT_TYPES, SEVERITIES, incident_table, judged_events
+from tablewatch.operators.incidents import INCIDENT_TYPES, SEVERITIES, incident_table, request_verdicts
 from tablewatch.functions.json import json_object, merge_objects, object_text
 
 WS = " \t\n\r\x0b\x0c"
@@ -76,7 +76,7 @@ def _replay(rows):
 def test_replay_matches_sequential(spark, folder):
     events = spark.read.parquet(os.path.join(data_root(), folder, "incident_events.parquet"))
     state, verdicts = _replay([r.asDict() for r in events.collect()])
-    j = judged_events(events)
+    j = request_verdicts(events)
     got = {r.event_id: r.reason for r in j.select("event_id", "reason").collect()}
     assert got == verdicts
     inc = {r.incident_id: r for r in incident_table(j).collect()}

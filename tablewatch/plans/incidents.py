@@ -110,3 +110,23 @@ def ranking_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.groupBy("incident_type").agg(
         F.count("*").alias("compared"), F.count_if(diff == 0).alias("exact"),
         F.count_if(diff <= 1).alias("within_one"), F.avg(diff.cast("double")).alias("mean_abs_error"))
+
+
+def backlog(incidents: DataFrame, checked_at) -> DataFrame:
+    """Unresolved incidents (INJECTED or DETECTED) per type, severity and status, with the
+    oldest injection time and the greatest and mean age in hours at ``checked_at``."""
+    from tablewatch.functions.dates import hours_between
+
+    at = F.lit(checked_at).cast("timestamp_ntz")
+    age = hours_between(F.col("injected_at"), at)
+    return (incidents.where(F.col("status") != "RESOLVED")
+            .groupBy("incident_type", "severity", "status")
+            .agg(F.count("*").alias("open_incidents"), F.min("injected_at").alias("oldest_injected_at"),
+                 F.max(age).alias("max_age_hours"), F.avg(age).alias("mean_age_hours")))
+
+
+def incident_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolved incidents per type, severity and status with their ages at the run time."""
+    from datetime import datetime
+
+    return backlog(incidents_of(spark, data_dir), datetime(2026, 12, 1, 0, 0, 0))

@@ -1,79 +1,28 @@
-import math
 import os
 import sys
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
+HERE = Path(__file__).resolve().parent
+ROOT = HERE.parent
+for p in (str(ROOT), str(HERE)):
+    if p not in sys.path:
+        sys.path.insert(0, p)
 
 
-def _session():
+@pytest.fixture(scope="session")
+def spark():
     from tablewatch.session import build_session
 
     return build_session("local[4]", shuffle_partitions=8)
 
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    yield _session()
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return os.path.join(data_root(), "sf0.001")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sf01() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.9g}")
-    if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalized_rows(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def duckdb_rows(data_dir: str, sql: str, tables: list[str]):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def assert_same(spark_df, oracle_rows):
-    got = normalized_rows(spark_df.collect())
-    want = normalized_rows(oracle_rows)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

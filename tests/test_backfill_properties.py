@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_root, normalized_rows
+from support import data_root, normalized_rows
 from tablewatch.operators.merge import empty_history, scd2_apply
 from tablewatch.plans.metrics import SCORE_COLUMNS, scored_history
 from tablewatch.plans.monitoring import backfill_scores

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from support import data_root
 from tablewatch.operators.incidents import INCIDENT_TYPES, SEVERITIES, incident_table, request_verdicts
 from tablewatch.functions.json import json_object, merge_objects, object_text
 
@@ -92,3 +92,26 @@ def test_shallow_merge_example(spark):
     got = [r[0] for r in df.select(object_text(merge_objects(json_object("o"), json_object("n")))).collect()]
     assert json.loads(got[0]) == {"a": None, "c": "z", "k": 2}
     assert json.loads(got[1]) == {}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backlog_matches_python(spark, folder):
+    from datetime import datetime
+
+    from tablewatch.plans.incidents import backlog
+
+    events = spark.read.parquet(os.path.join(data_root(), folder, "incident_events.parquet"))
+    inc = incident_table(request_verdicts(events))
+    at = datetime(2026, 12, 1)
+    want = {}
+    for r in inc.collect():
+        if r.status == "RESOLVED":
+            continue
+        k = (r.incident_type, r.severity, r.status)
+        want.setdefault(k, []).append(r.injected_at)
+    got = {(r.incident_type, r.severity, r.status): r for r in backlog(inc, at).collect()}
+    assert set(got) == set(want)
+    for k, times in want.items():
+        ages = [(at - t).total_seconds() / 3600 for t in times]
+        assert got[k].open_incidents == len(times) and got[k].oldest_injected_at == min(times)
+        assert got[k].max_age_hours == pytest.approx(max(ages)) and got[k].mean_age_hours == pytest.approx(sum(ages) / len(ages))

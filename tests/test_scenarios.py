@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from support import data_root
 from tablewatch.operators import lineage as lin
 from tablewatch.operators import schema as sch
 from tablewatch.operators.freshness import freshness_checks, newest_overrides

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import Window, functions as F
 
-from conftest import data_root
+from support import data_root
 from tablewatch.operators.freshness import last_updated
 from tablewatch.plans.metrics import scored_history
 from tablewatch.streaming.freshness_watch import current_state, run_watch

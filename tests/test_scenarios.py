@@ -113,3 +113,19 @@ def test_stale_table_uses_override_and_its_incident(spark):
     assert got["dim_part"].age_hours == 48.0 and not got["dim_part"].is_breached
     assert got["future"].age_hours == 0.0
     assert [r.model_name for r in errors.collect()] == ["lost"]
+
+
+def test_same_anomaly_on_two_runs_opens_two_incidents(spark, wh, tmp_path):
+    clean = wh.fact_lineitem()
+    n = clean.count()
+    rate = table_profile(clean, "order_key").first().max_null_rate
+    history = _history(spark, "fact_lineitem", [n + d for d in [-3, 2, 0, 1, -2, 3, -1, 0, 2, -2]],
+                       [rate + d * 1e-3 for d in [1, -1, 2, -2, 0, 1, -1, 2, -2, 0]])
+    dropped = {"fact_lineitem": clean.where(F.col("order_key") % 4 != 0)}
+    first = collect_quality(spark, dropped, history, _incidents(spark), str(tmp_path / "r1")).first()
+    after_first = spark.read.parquet(str(tmp_path / "r1" / "incidents"))
+    second = collect_quality(spark, dropped, history, after_first, str(tmp_path / "r2"),
+                             run_at=RUN + timedelta(days=1)).first()
+    assert first.volume_incident_id != second.volume_incident_id
+    final = spark.read.parquet(str(tmp_path / "r2" / "incidents"))
+    assert final.where("incident_type = 'volume_anomaly' and status = 'DETECTED'").count() == 2

@@ -148,3 +148,38 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
     marts = {name: wh.model(name) for name in ["dim_customer", "dim_supplier", "dim_part", "fact_orders", "fact_lineitem"]}
     return data_tests(marts)
+
+
+def _data_tests_sql() -> str:
+    from tablewatch.plans.warehouse import DIM_CUSTOMER_SQL, DIM_PART_SQL, DIM_SUPPLIER_SQL, FACT_LINEITEM_SQL, FACT_ORDERS_SQL
+
+    marts = {"dim_customer": DIM_CUSTOMER_SQL, "dim_supplier": DIM_SUPPLIER_SQL, "dim_part": DIM_PART_SQL,
+             "fact_orders": FACT_ORDERS_SQL, "fact_lineitem": FACT_LINEITEM_SQL}
+    parts = []
+    for model, col in [("dim_customer", "customer_key"), ("dim_supplier", "supplier_key"), ("dim_part", "part_key"),
+                       ("fact_orders", "order_key")]:
+        parts.append(f"select 'unique', '{model}', '{col}', (select count(*) from (select {col} from ({marts[model]}) "
+                     f"where {col} is not null group by {col} having count(*) > 1))")
+        parts.append(f"select 'not_null', '{model}', '{col}', (select count(*) from ({marts[model]}) where {col} is null)")
+    for model, col in [("fact_orders", "customer_key"), ("fact_lineitem", "order_key")]:
+        parts.append(f"select 'not_null', '{model}', '{col}', (select count(*) from ({marts[model]}) where {col} is null)")
+    accepted = ", ".join(f"'{v}'" for v in MARKET_SEGMENTS)
+    parts.append(f"select 'accepted_values', 'dim_customer', 'market_segment', (select count(*) from ({DIM_CUSTOMER_SQL}) "
+                 f"where market_segment is not null and market_segment not in ({accepted}))")
+    parts.append(f"select 'relationships', 'fact_orders', 'customer_key', (select count(*) from ({FACT_ORDERS_SQL}) f "
+                 f"where f.customer_key is not null and f.customer_key not in "
+                 f"(select customer_key from ({DIM_CUSTOMER_SQL}) where customer_key is not null))")
+    parts.append(f"select 'relationships', 'fact_lineitem', 'part_key', (select count(*) from ({FACT_LINEITEM_SQL}) f "
+                 f"where f.part_key is not null and f.part_key not in "
+                 f"(select part_key from ({DIM_PART_SQL}) where part_key is not null))")
+    parts.append(f"select 'no_negative_prices', 'fact_lineitem', null, (select count(*) from ({FACT_LINEITEM_SQL}) "
+                 f"where extended_price < 0 or discount < 0 or tax < 0)")
+    parts.append(f"select 'orders_have_lineitems', 'fact_orders', null, (select count(*) from ({FACT_ORDERS_SQL}) o "
+                 f"where not exists (select 1 from ({FACT_LINEITEM_SQL}) l where l.order_key = o.order_key))")
+    body = " union all ".join(parts)
+    return (f"select t as test_name, m as model_name, c as column_name, n as failures, "
+            f"case when n = 0 then 'pass' else 'fail' end as status from ({body}) x(t, m, c, n)")
+
+
+# Reference SQL (DuckDB) for the fifteen mart tests, over the model SQL.
+RUN_DATA_TESTS_SQL = _data_tests_sql()

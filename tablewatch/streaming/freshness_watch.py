@@ -52,7 +52,7 @@ def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
 def with_breach(state: DataFrame, checked_at=CHECK_AT) -> DataFrame:
     at = F.lit(checked_at).cast("timestamp_ntz")
     sla = default_sla(F.col("model_name"))
-    age = F.greatest(hours_between(F.col("last_updated_at"), at), F.lit(0.0))
+    age = F.when(F.col("last_updated_at").isNotNull(), F.greatest(hours_between(F.col("last_updated_at"), at), F.lit(0.0)))
     return state.select("model_name", "last_updated_at", "commits", sla.cast("int").alias("sla_hours"),
                         age.alias("age_hours")).withColumn("is_breached", F.col("age_hours") > F.col("sla_hours"))
 
@@ -66,3 +66,18 @@ def stream_freshness_watch(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "model_name string, last_updated_at timestamp_ntz, commits bigint, "
                                          "sla_hours int, age_hours double, is_breached boolean")
     return with_breach(current_state(spark, state_dir))
+
+
+# Reference SQL (DuckDB): the watch's final state equals the catalog path of the freshness run.
+STREAM_FRESHNESS_WATCH_SQL = r"""
+with p as (
+  select model_name, case when regexp_matches(committed_at,
+    '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$')
+    then try_cast(committed_at as timestamptz) at time zone 'UTC' end as t
+  from table_commits),
+s as (select model_name, max(t) as last_updated_at, count(*) as commits from p group by model_name),
+a as (select *, case when lower(model_name) like '%orders%' or lower(model_name) like '%lineitem%' then 24 else 48 end as sla_hours,
+        case when last_updated_at is not null then greatest((epoch_us(timestamp '2026-12-01 00:00:00') - epoch_us(last_updated_at))
+             / 3600000000.0, 0.0) end as age_hours from s)
+select model_name, last_updated_at, commits, sla_hours, age_hours, age_hours > sla_hours as is_breached from a
+"""

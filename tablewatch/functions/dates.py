@@ -33,22 +33,34 @@ def ymd_present_unparsed(c) -> Column:
     return _col(c).isNotNull() & parse_ymd(c).isNull()
 
 
+ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def _epoch() -> Column:
+    return F.lit(EPOCH_NTZ).cast("timestamp_ntz")
+
+
 def parse_iso_utc(c) -> Column:
     """ISO 8601 text converted to a UTC ``timestamp_ntz``; text without offset is UTC.
-    Text in any other shape gives NULL. Needs the session time zone to be UTC."""
+    Text in any other shape gives NULL. The text gets an explicit 'Z' when it has no
+    offset, is parsed to an instant, and the instant's epoch microseconds are laid onto
+    the epoch, so the result does not depend on the session time zone."""
     text = _col(c)
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN),
-                  F.try_to_timestamp(text).cast("timestamp_ntz"))
+    zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    micros = F.unix_micros(F.try_to_timestamp(zoned))
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.timestamp_add("MICROSECOND", micros, _epoch()))
 
 
-def epoch_millis(c) -> Column:
-    """Milliseconds since the epoch of a timestamp or timestamp_ntz, cut to whole
-    milliseconds (session time zone UTC)."""
-    return F.unix_millis(_col(c).cast("timestamp"))
+def epoch_micros(c) -> Column:
+    """Microseconds since the epoch of a ``timestamp_ntz`` read as UTC, independent of the
+    session time zone."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(c).cast("timestamp_ntz"))
 
 
-def epoch_micros(c) -> Column:
-    return F.unix_micros(_col(c).cast("timestamp"))
+def epoch_millis(c) -> Column:
+    """Milliseconds since the epoch, cut down to whole milliseconds."""
+    return F.floor(epoch_micros(c) / F.lit(1000))
 
 
 def seconds_between(start, end) -> Column:

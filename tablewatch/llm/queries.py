@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import packing, token_files
+from tablewatch.llm import lm_scoring, packing, token_files
 from tablewatch.sources.tables import table_path
 
 
@@ -24,3 +24,9 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written as compact token files and read back, with a checksum of each document's ids."""
     folder = token_files.write_token_files(_table(spark, data_dir, "documents"))
     return token_files.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; one seventh of them, chosen by id, is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    return lm_scoring.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import lm_scoring, packing, token_files
+from tablewatch.llm import lm_scoring, packing, simhash, token_files
 from tablewatch.sources.tables import table_path
 
 
@@ -30,3 +30,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; one seventh of them, chosen by id, is held out from training."""
     docs = _table(spark, data_dir, "documents")
     return lm_scoring.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
+    return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), width=4, radius=4)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import lm_scoring, packing, simhash, token_files
+from tablewatch.llm import decontamination, lm_scoring, packing, simhash, token_files
 from tablewatch.sources.tables import table_path
 
 
@@ -35,3 +35,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), width=4, radius=4)
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain items of the benchmark, with up to one edit in ten bytes."""
+    return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

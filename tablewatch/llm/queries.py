@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import decontamination, lm_scoring, packing, simhash, token_files
+from tablewatch.llm import decontamination, lm_scoring, packing, simhash, token_files, toxicity
 from tablewatch.sources.tables import table_path
 
 
@@ -40,3 +40,13 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain items of the benchmark, with up to one edit in ten bytes."""
     return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels, chosen by id, is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    third = F.crc32(F.col("doc_id").cast("string")) % 3
+    found = toxicity.toxicity("text", docs, _table(spark, data_dir, "labels"), learn=third != 1)
+    return (docs.select("doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
+                    "found.spans"))

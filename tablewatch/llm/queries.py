@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import decontamination, lm_scoring, packing, simhash, token_files, toxicity
+from tablewatch.llm import (decontamination, line_templates, lm_scoring, packing, secrets, simhash, token_files,
+                            toxicity)
 from tablewatch.sources.tables import table_path
 
 
@@ -50,3 +51,26 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), found.alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                     "found.spans"))
+
+
+def drop_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that earlier documents already held, and how many were dropped."""
+    docs = _table(spark, data_dir, "documents")
+    return line_templates.without_recurring_lines(docs.select("doc_id", "text"), dropped="n_dropped")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind, a digest of the matched spans, and all spans."""
+    found = secrets.secret_spans(_table(spark, data_dir, "documents"))
+    spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["name"], s["start"], s["stop"])), ",")
+
+    def count(name: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["name"] == name)).cast("long").alias(f"n_{name}")
+
+    matched = F.filter(spans, lambda s: s["name"] != "live")
+    shared = F.size(F.filter(spans, lambda s: s["owners"] > 1)).cast("long")
+    return found.select("doc_id", *[count(name) for name in secrets.KINDS], F.sha2(listed(matched), 256).alias("base_sha256"),
+                        listed(spans).alias("spans"), count("live"), shared.alias("n_shared"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import (decontamination, line_templates, lm_scoring, packing, secrets, simhash, token_files,
+from tablewatch.llm import (decontamination, line_templates, lm_scoring, nearest, packing, quality, secrets, simhash, token_files,
                             toxicity)
 from tablewatch.sources.tables import table_path
 
@@ -74,3 +74,13 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = F.size(F.filter(spans, lambda s: s["owners"] > 1)).cast("long")
     return found.select("doc_id", *[count(name) for name in secrets.KINDS], F.sha2(listed(matched), 256).alias("base_sha256"),
                         listed(spans).alias("spans"), count("live"), shared.alias("n_shared"))
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all others."""
+    return nearest.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def draw_quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn by how much they read like those labelled good; as many as the labels find good."""
+    return quality.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

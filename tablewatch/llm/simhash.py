@@ -134,3 +134,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, radius: int = 4) -> D
     named = grouped.join(smallest, "root").select("print", "component_id")
     return prints.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                                               "component_id")
+
+
+def one_of_each_group(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
+    """The documents whose ``doc_id`` is the smallest of their near-duplicate group, with all their columns.
+
+    Rows equal in ``doc_id`` and ``text`` are one document. Rows without ``doc_id`` can't be named as anyone's copy
+    and stay."""
+    groups = near_duplicate_groups(docs, width, radius)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct().withColumn("_first_of_group", F.lit(True))
+    kept = docs.join(first, "doc_id", "left").where("_first_of_group OR doc_id IS NULL").select(*docs.columns)
+    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id IS NULL"))

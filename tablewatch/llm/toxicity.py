@@ -216,7 +216,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, learn: Column, per_class
     known = (labels.where(learn & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
-    rows = (chosen[0].union(chosen[1]).join(docs.select("doc_id", "text"), "doc_id").where(F.col("text").isNotNull())
+    sample = F.broadcast(chosen[0].union(chosen[1]))  # two numbers for each of at most 2 * per_class documents
+    rows = (docs.select("doc_id", "text").join(sample, "doc_id").where(F.col("text").isNotNull())
             .select("text", "toxic").orderBy(F.xxhash64("text"), "toxic").toArrow())
     return rows.column("text").combine_chunks(), np.asarray(rows.column("toxic")).astype(bool)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 # A space between two other white-space characters, or after one at the end of a text.
 INNER_SPACE = "[\\s\\x0b\\x{85}\\p{Z}] ([\\s\\x0b\\x{85}\\p{Z}]|$)"
 
+REMEMBERED = 1_200_000  # words and parts that a worker keeps, about 200 MB
+
 
 def _byte_alphabet() -> dict[int, str]:
     """The printable stand-in of every byte in byte-level vocabularies."""
@@ -43,21 +46,22 @@ class ColumnEncoder:
         self.keeps_space = len(self._whole(" a")) != len(self._whole("a")) or self._whole(" a") != self._whole("a")
         self.lowers = self._whole("A") == self._whole("a")
         alphabet = _byte_alphabet()
-        self.line_break = self._whole("\n")
-        self.parts: dict[str, list[int]] = {}
+        self.line_break = array("I", self._whole("\n")).tobytes()
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.letters = {c: "".join(alphabet[b] for b in chr(c).encode()) for c in range(256)}
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         """Ids of one stretch of letters or of marks, which byte pairs never cross."""
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = [t.id for t in self.model.tokenize(part)]
+            ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
         return ids
 
-    def _word(self, word: str, space: bool) -> list[int]:
+    def _word(self, word: str, space: bool) -> bytes:
         """Ids of one word, after a space or not; a single line break between two words splits them."""
         plain = PLAIN_WORD.fullmatch(word)
         if plain:
@@ -68,11 +72,13 @@ class ColumnEncoder:
         head, line_break, tail = word.partition("\n")
         if line_break and PLAIN_WORD.fullmatch(head) and PLAIN_WORD.fullmatch(tail):
             return self._word(head, space) + self.line_break + self._word(tail, False)
-        return self._whole(" " + word if space else word)
+        return array("I", self._whole(" " + word if space else word)).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids end."""
-        self.parts.clear()
+        if len(self.parts) + len(self.words) > REMEMBERED:
+            self.parts.clear()
+            self.words.clear()
         whole = np.zeros(len(texts), dtype=bool)
         for token in self.added:
             whole |= np.asarray(pc.match_substring(texts, token, ignore_case=self.lowers))
@@ -84,7 +90,12 @@ class ColumnEncoder:
         bounds = np.asarray(words.offsets, dtype=np.int64)
         flat = words.flatten().dictionary_encode()
         codes = np.asarray(flat.indices, dtype=np.int64)
-        table = [self._word(w, self.keeps_space) for w in flat.dictionary.to_pylist()]
+        vocabulary = flat.dictionary.to_pylist()
+        table = list(map(self.words.get, vocabulary))  # words as they stand inside a text, known from earlier slices
+        for i, ids in enumerate(table):
+            if ids is None:
+                word = vocabulary[i]
+                table[i] = self.words[word] = self._word(word, self.keeps_space)
         firsts, bounds = bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
         if self.keeps_space:  # the first word of a text has no space before it
             opening = texts.dictionary_encode() if not len(codes) else pc.take(flat.dictionary, pa.array(codes[firsts]))
@@ -92,10 +103,10 @@ class ColumnEncoder:
             for at, word in zip(firsts, opening.to_pylist()):
                 if word not in known:
                     known[word] = len(table)
-                    table.append(self._word(word, False) if word else [])
+                    table.append(self._word(word, False) if word else b"")
                 codes[at] = known[word]
-        lengths = np.fromiter(map(len, table), dtype=np.int64, count=len(table))
-        ids = np.fromiter((i for word in table for i in word), dtype=np.uint32, count=int(lengths.sum()))
+        lengths = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
+        ids = np.frombuffer(b"".join(table), dtype=np.uint32)
         starts = np.cumsum(lengths) - lengths
         sizes = lengths[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]

@@ -83,31 +83,50 @@ def forward_backward(odds: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     return ahead, back
 
 
-def telling_features(words: Words, features: list[list[int]], n_features: int, toxic: np.ndarray,
-                     least: int = 5, ratio: float = 30.0) -> np.ndarray:
+def feature_documents(texts: pa.Array, index: dict[str, int], grow: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Text and feature of every feature that a text holds, once each. New features enter ``index`` if it may grow."""
+    docs, found = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    for low in range(0, len(texts), 500):
+        words = Words(texts.slice(low, 500))
+        own = [[index.setdefault(f, len(index)) if grow else index.get(f, -1) for f in word_features(w)]
+               for w in words.vocabulary]
+        counts = np.array([len(f) for f in own], dtype=np.int64)
+        flat = np.array([f for features in own for f in features], dtype=np.int64)
+        firsts = np.cumsum(counts) - counts
+        seen = np.unique(np.repeat(np.arange(len(words.lengths)), words.lengths) * len(own) + words.codes)
+        doc, word = np.divmod(seen, max(1, len(own)))
+        n = counts[word]
+        feature = flat[np.arange(n.sum()) + np.repeat(firsts[word] - (np.cumsum(n) - n), n)]
+        pairs = np.unique((np.repeat(doc, n) << 40) + feature + 1)
+        pairs = pairs[pairs & ((1 << 40) - 1) > 0]
+        docs.append((pairs >> 40) + low)
+        found.append((pairs & ((1 << 40) - 1)) - 1)
+    return np.concatenate(docs), np.concatenate(found)
+
+
+def telling_features(toxic: pa.Array, clean: pa.Array, least: int = 5, ratio: float = 30.0) -> set[str]:
     """Features that occur in toxic texts at least ``ratio`` times as often as in clean ones, taken greedily until
     another would explain fewer than ``least`` toxic texts that hold none of those before."""
-    doc = np.repeat(np.arange(len(toxic)), words.lengths)
-    seen = np.unique(doc * len(words.vocabulary) + words.codes)
-    doc, word = np.divmod(seen, len(words.vocabulary))
-    counts = np.array([len(f) for f in features])
-    flat = np.array([f for own in features for f in own], dtype=np.int64)
-    firsts = np.cumsum(counts) - counts
-    n = counts[word]
-    feature = flat[np.arange(n.sum()) + np.repeat(firsts[word] - (np.cumsum(n) - n), n)]
-    doc, feature = np.divmod(np.unique(np.repeat(doc, n) * n_features + feature), n_features)
-    bad = toxic[doc]
-    within, without = (np.bincount(feature[m], minlength=n_features) for m in (bad, ~bad))
-    rates = (within / max(1, toxic.sum())) / ((without + 0.5) / max(1, (~toxic).sum()))
-    open_ = bad & (within >= least)[feature] & (rates >= ratio)[feature]
-    doc, feature = doc[open_], feature[open_]
-    chosen = np.zeros(n_features, dtype=bool)
+    index: dict[str, int] = {}
+    doc, feature = feature_documents(toxic, index, grow=True)
+    within = np.bincount(feature, minlength=len(index))
+    names = [name for name, i in index.items() if within[i] >= least]
+    old = np.array([index[name] for name in names], dtype=np.int64)
+    new = np.full(len(index), -1)
+    new[old] = np.arange(len(old))
+    doc, feature = doc[new[feature] >= 0], new[feature][new[feature] >= 0]
+    without = np.bincount(feature_documents(clean, {name: i for i, name in enumerate(names)}, grow=False)[1],
+                          minlength=len(names))
+    # 1 for features that clean texts never hold, 0 and less for those that are too common there.
+    purity = 1 - ratio * (without + 0.5) / max(1, len(clean)) / (within[old] / max(1, len(toxic)))
+    doc, feature = doc[purity[feature] > 0], feature[purity[feature] > 0]
+    chosen: set[str] = set()
     while len(feature):
-        gains = np.bincount(feature, minlength=n_features)
-        best = int(gains.argmax())
+        gains = np.bincount(feature, minlength=len(names))
+        best = int((gains * purity).argmax())
         if gains[best] < least:
             break
-        chosen[best] = True
+        chosen.add(names[best])
         left = ~np.isin(doc, doc[feature == best])
         doc, feature = doc[left], feature[left]
     return chosen
@@ -115,23 +134,27 @@ def telling_features(words: Words, features: list[list[int]], n_features: int, t
 
 def train(texts: pa.Array, toxic: np.ndarray, steps: int = 80, window: int = 48, windows: int = 8_000) -> Field | None:
     """Fits a field to labelled texts; None if no word sets the toxic ones apart."""
+    bad, good = (texts.filter(pa.array(mask)) for mask in (toxic, ~toxic))
+    chosen = telling_features(bad, good)
+    if not chosen:
+        return None
+    texts = pa.concat_arrays([bad, good.slice(0, len(bad))])
+    toxic = np.arange(len(texts)) < len(bad)
     words = Words(texts)
     index: dict[str, int] = {}
     features = [[index.setdefault(f, len(index)) for f in word_features(w)] for w in words.vocabulary]
-    if not index or not toxic.any():
-        return None
-    chosen = telling_features(words, features, len(index), toxic)
-    marked = np.array([any(chosen[f] for f in own) for own in features], dtype=bool)
-    if not marked.any():
-        return None
-    # Texts are cut into windows; all with a marked token are kept, and as many of the others as fit.
+    marked = np.array([not chosen.isdisjoint(word_features(w)) for w in words.vocabulary], dtype=bool)
+    # Texts are cut into windows. Those with a marked token are kept first, then those with a word that shares a
+    # feature with one, from which the field learns what is not toxic, and as many of the others as fit.
+    shared = {f for own, mark in zip(features, marked) if mark for f in own}
+    like = np.array([not shared.isdisjoint(own) for own in features], dtype=bool)
     counts = -(-words.lengths // window)
     doc = np.repeat(np.arange(len(counts)), counts)
     shift = (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)) * window
     starts, lengths = words.starts[doc] + shift, np.minimum(window, words.lengths[doc] - shift)
-    hit = np.add.reduceat(marked[words.codes].astype(int), starts) > 0
+    use = np.maximum.reduceat((marked.astype(int) + like)[words.codes], starts)  # windows are never empty
     pick = np.random.default_rng(7).permutation(len(starts))
-    pick = pick[np.argsort(~hit[pick], kind="stable")][:windows]
+    pick = pick[np.argsort(-use[pick], kind="stable")][:windows]
     starts, lengths = starts[pick], lengths[pick]
     at = np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
     codes = words.codes[at]
@@ -171,7 +194,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 80, window: int = 48,
         moves += 0.2 * shift / np.sqrt(speed_m + 1e-9)
     kept = {f: float(weights[i]) for f, i in index.items() if abs(weights[i]) > 0.05}
     field = Field(kept, float(weights[-1]), np.exp(moves), (0.0, 1.0))
-    most = most_toxic(field, words)[0]
+    most = largest_marginals(field, words)[0]
     low, slope = 0.0, 1.0
     for _ in range(50):  # Newton steps of a logistic regression on the largest marginal of each text
         p = 1 / (1 + np.exp(-(low + slope * most)))
@@ -183,7 +206,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 80, window: int = 48,
     return field
 
 
-def most_toxic(field: Field, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def largest_marginals(field: Field, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The largest toxic marginal of each text (0 without words), and the marginals of all words."""
     full = words.lengths > 0
     odds = field.odds(words.vocabulary)[words.codes]
@@ -210,25 +233,28 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict]:
     return spans
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, learn: Column, per_class: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of up to ``per_class`` toxic and as many clean documents for which ``learn`` is true,
+def training_sample(docs: DataFrame, labels: DataFrame, learn: Column, most_toxic: int,
+                    most_clean: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts and labels of up to ``most_toxic`` toxic and ``most_clean`` clean documents for which ``learn`` is true,
     chosen by a hash of ``doc_id``."""
     known = (labels.where(learn & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
-    sample = F.broadcast(chosen[0].union(chosen[1]))  # two numbers for each of at most 2 * per_class documents
+    chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+              for c, n in ((0, most_clean), (1, most_toxic))]
+    sample = F.broadcast(chosen[0].union(chosen[1]))  # two numbers for each of the chosen documents
     rows = (docs.select("doc_id", "text").join(sample, "doc_id").where(F.col("text").isNotNull())
             .select("text", "toxic").orderBy(F.xxhash64("text"), "toxic").toArrow())
     return rows.column("text").combine_chunks(), np.asarray(rows.column("toxic")).astype(bool)
 
 
-def toxicity(text: Column | str, docs: DataFrame, labels: DataFrame, learn: Column, per_class: int = 4000) -> Column:
+def toxicity(text: Column | str, docs: DataFrame, labels: DataFrame, learn: Column, most_toxic: int = 2000,
+             most_clean: int = 8000) -> Column:
     """``score`` (0 to 1) and the offending ``spans`` (code points) of a text.
 
-    Learns from ``labels`` (``doc_id``, ``toxic``) of ``docs`` for which ``learn`` is true, at most ``per_class`` of
-    each label. Null and empty texts get the score of a text without toxic words. If the labels tell nothing
-    apart, every score is 0."""
-    field = train(*training_sample(docs, labels, learn, per_class))
+    Learns from ``labels`` (``doc_id``, ``toxic``) of ``docs`` for which ``learn`` is true: at most ``most_toxic``
+    toxic and ``most_clean`` clean ones. Null and empty texts get the score of a text without toxic words. If the
+    labels tell nothing apart, every score is 0."""
+    field = train(*training_sample(docs, labels, learn, most_toxic, most_clean))
 
     @F.arrow_udf(RESULT)
     def tag(texts: pa.Array) -> pa.Array:
@@ -241,7 +267,7 @@ def toxicity(text: Column | str, docs: DataFrame, labels: DataFrame, learn: Colu
                 rows += [{"score": 0.0, "spans": []}] * len(part)
                 continue
             words = Words(part)
-            most, marginals = most_toxic(field, words)
+            most, marginals = largest_marginals(field, words)
             for i, (score, top) in enumerate(zip(field.score(most).tolist(), most.tolist())):
                 own = marginals[words.starts[i]:words.starts[i] + words.lengths[i]]
                 rows.append({"score": score,

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tablewatch.functions.dates import seconds_between
 from tablewatch.functions.json import json_object, merge_objects, object_text
-from tablewatch.functions.names import strip_ws
+from tablewatch.functions.names import norm_name, strip_ws
 
 # The incident types and severities a create request may name.
 INCIDENT_TYPES = ["schema_drift", "volume_anomaly", "sla_breach", "null_surge"]
@@ -130,6 +130,14 @@ def open_incidents(incidents: DataFrame) -> DataFrame:
             .select("incident_type", "affected_model", "__o.incident_id", "__o.injected_at"))
 
 
+def open_by_name(incidents: DataFrame) -> DataFrame:
+    """The newest undetected incident per type and model name, trimmed and in lower case, as
+    ``incident_type``, ``name`` and ``incident_id``: what a new alarm of the model attaches to."""
+    return (incidents.where(F.col("status") == "INJECTED")
+            .groupBy("incident_type", norm_name("affected_model").alias("name"))
+            .agg(F.max_by("incident_id", F.struct("injected_at", "incident_id")).alias("incident_id")))
+
+
 def incident_timings(incidents: DataFrame) -> DataFrame:
     """Time to detect (injected -> detected) and to resolve (detected -> resolved) in seconds
     from whole milliseconds; NULL until the later time exists."""

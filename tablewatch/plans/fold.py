@@ -1,52 +1,68 @@
-"""Restartable folds of a series of batches into a table.
+"""Restartable folds of a series of dated batches into a table.
 
-The table after each batch is written to ``<state_dir>/run=<n>``; a run folder with its
-success marker is finished. Restarting with the same ``state_dir`` continues after the last
-finished run, reading that state back from storage, so a lost driver or executor costs at
-most the run in progress. Each run reads the previous state from storage, which also keeps
-the plan of every run short.
+The table after each batch is written to ``<state_dir>/run=<key>``, where the key is the batch's time, and a
+marker in ``<state_dir>/finished`` closes the run once everything about it is written. Calling again with the same
+``state_dir`` continues after the last finished run, whether the batches before it are passed again or not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewatch.sources.files import list_dirs, path_exists
+from tablewatch.sources.files import list_dirs, path_exists, write_text
 
 
-def run_folder(state_dir: str, n: int) -> str:
-    return f"{state_dir.rstrip('/')}/run={n:05d}"
+def run_key(at: datetime) -> str:
+    """A batch time as text that sorts like the time."""
+    return at.strftime("%Y%m%dT%H%M%S%f")
 
 
-def finished_runs(spark: SparkSession, state_dir: str) -> list[int]:
-    done = []
-    for name in list_dirs(spark, state_dir):
-        if name.startswith("run=") and path_exists(spark, f"{state_dir.rstrip('/')}/{name}/_SUCCESS"):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+def run_folder(state_dir: str, key: str) -> str:
+    return f"{state_dir.rstrip('/')}/run={key}"
 
 
-def fold_batches(spark: SparkSession, state_dir: str, run_values: Sequence[object],
+def _marker(state_dir: str, key: str) -> str:
+    return f"{state_dir.rstrip('/')}/finished/{key}"
+
+
+def finished_runs(spark: SparkSession, state_dir: str) -> list[str]:
+    keys = [name.removeprefix("run=") for name in list_dirs(spark, state_dir) if name.startswith("run=")]
+    return sorted(key for key in keys if path_exists(spark, _marker(state_dir, key)))
+
+
+def finish_run(spark: SparkSession, state_dir: str, key: str) -> None:
+    write_text(spark, _marker(state_dir, key), "")
+
+
+def open_runs(spark: SparkSession, state_dir: str, times: Sequence[datetime], stop_after: int | None = None) -> list[datetime]:
+    """The batch times still to fold, in order; at most so many that ``stop_after`` runs are finished in total.
+
+    A batch older than the last finished run that was never folded is an error: the runs after it would have
+    to be undone."""
+    done = finished_runs(spark, state_dir)
+    late = [at for at in times if done and run_key(at) < done[-1] and run_key(at) not in done]
+    if late:
+        raise ValueError(f"batch {late[0]} is older than the last folded one ({done[-1]})")
+    todo = sorted(at for at in times if not done or run_key(at) > done[-1])
+    return todo if stop_after is None else todo[:max(0, stop_after - len(done))]
+
+
+def fold_batches(spark: SparkSession, state_dir: str, times: Sequence[datetime],
                  initial: Callable[[], DataFrame],
-                 step: Callable[[DataFrame, object, int], DataFrame],
-                 after_run: Callable[[int, object], None] | None = None,
+                 step: Callable[[DataFrame, datetime, str], DataFrame],
+                 after_run: Callable[[str, datetime], None] | None = None,
                  stop_after: int | None = None) -> DataFrame:
-    """Applies ``step(state, run_value, n)`` for each run value in order, writing the state
-    after every run. Runs already finished in ``state_dir`` are skipped. ``stop_after``
-    stops after that many runs in total (to pause a long backfill)."""
+    """Applies ``step(state, time, key)`` for each batch time in order, writing the state after every run."""
     done = finished_runs(spark, state_dir)
-    last = done[-1] if done else -1
-    state = spark.read.parquet(run_folder(state_dir, last)) if last >= 0 else initial()
-    for n, value in enumerate(run_values):
-        if n <= last:
-            continue
-        if stop_after is not None and n >= stop_after:
-            break
-        nxt = step(state, value, n)
-        nxt.write.mode("overwrite").parquet(run_folder(state_dir, n))
+    state = spark.read.parquet(run_folder(state_dir, done[-1])) if done else initial()
+    for at in open_runs(spark, state_dir, times, stop_after):
+        key = run_key(at)
+        step(state, at, key).write.mode("overwrite").parquet(run_folder(state_dir, key))
         if after_run is not None:
-            after_run(n, value)
-        state = spark.read.parquet(run_folder(state_dir, n))
+            after_run(key, at)
+        finish_run(spark, state_dir, key)
+        state = spark.read.parquet(run_folder(state_dir, key))
     return state

@@ -17,10 +17,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablewatch.functions.ids import hashed_id, hashed_uuid
+from tablewatch.functions.json import json_object, merge_objects, object_text
 from tablewatch.functions.names import norm_name
 from tablewatch.operators.anomaly import BASELINE_ROWS, null_scores, score_series, volume_scores
 from tablewatch.operators.history import append_history
-from tablewatch.operators.incidents import incident_table, request_verdicts, open_incidents
+from tablewatch.operators.incidents import incident_table, open_by_name, request_verdicts
 from tablewatch.operators.profile import column_null_profile, profile_from_columns
 from tablewatch.plans.metrics import METRIC_ORDER, SCORE_COLUMNS, distinct_metrics
 from tablewatch.plans.warehouse import MODEL_KEYS, Warehouse
@@ -60,8 +61,7 @@ def history_baselines(history: DataFrame) -> DataFrame:
 def link_alarms(scored: DataFrame, incidents: DataFrame, at) -> DataFrame:
     """Adds volume_incident_id and null_incident_id: the open incident of that type and
     model, else a new hashed id; NULL without an alarm."""
-    opened = open_incidents(incidents).select(F.col("incident_type").alias("__t"), norm_name("affected_model").alias("__m"),
-                                              F.col("incident_id").alias("__id"))
+    opened = open_by_name(incidents).toDF("__t", "__m", "__id")
     out = scored
     for kind, flag, col in [("volume_anomaly", "is_volume_anomaly", "volume_incident_id"),
                             ("null_surge", "is_null_anomaly", "null_incident_id")]:
@@ -98,7 +98,8 @@ def detect_incidents(incidents: DataFrame, alarms: DataFrame, keep_stored: bool
         F.when(hit, "DETECTED").otherwise(F.col("status")).alias("status"),
         F.when(hit & ~F.lit(keep_stored), "HIGH").otherwise(F.col("severity")).alias("severity"),
         F.when(hit, z).otherwise(F.col("z_score")).alias("z_score"), "blast_radius_rank", "actual_rank",
-        F.when(hit, F.col("__details")).otherwise(F.col("incident_details")).alias("incident_details"), "created_at")
+        F.when(hit, object_text(merge_objects(json_object("incident_details"), json_object("__details"))))
+        .otherwise(F.col("incident_details")).alias("incident_details"), "created_at")
 
 
 def collect_quality(spark: SparkSession, models: dict[str, DataFrame], quality_metrics: DataFrame,
@@ -157,19 +158,24 @@ def _finished_dates(spark, path):
 def backfill_scores(spark: SparkSession, quality_metrics: DataFrame, out_path: str, dates_per_job: int = 31,
                     stop_after_jobs: int | None = None) -> DataFrame:
     """Scores every distinct metric row and writes the scores partitioned by run date, in
-    jobs of ``dates_per_job`` dates. Dates already written are not scored again: a job
-    scores its dates from their rows plus the thirty rows before its first date per model,
-    which is exactly the history each row's baseline needs."""
+    jobs of ``dates_per_job`` dates. A date is finished when all its rows are written; from
+    the first date that is not on, everything is scored again, since its rows belong to the
+    baselines that follow. A job reads all rows from its first to its last date and the
+    thirty before them per model, which is exactly the history each row's baseline needs."""
     rows = distinct_metrics(quality_metrics).withColumn("run_date", F.to_date("collected_at")).cache()
-    dates = [str(r[0]) for r in rows.select("run_date").distinct().orderBy("run_date").collect()]
-    done = set(_finished_dates(spark, out_path))
-    todo = [d for d in dates if d not in done]
+    dates = {str(r[0]): r[1] for r in rows.groupBy("run_date").count().orderBy("run_date").collect()}
+    done = {}
+    if _finished_dates(spark, out_path):
+        done = {str(r[0]): r[1] for r in spark.read.parquet(out_path).groupBy("run_date").count().collect()}
+    # Rows that came later change the baselines of all rows after them.
+    changed = min((d for d in dates if done and d <= max(done) and done.get(d) != dates[d]), default=None)
+    todo = [d for d in dates if d not in done or (changed and d >= changed)]
     jobs = [todo[i:i + dates_per_job] for i in range(0, len(todo), dates_per_job)]
     for n, chunk in enumerate(jobs):
         if stop_after_jobs is not None and n >= stop_after_jobs:
             break
         first = chunk[0]
-        inside = rows.where(F.col("run_date").isin(chunk))
+        inside = rows.where(F.col("run_date").between(F.lit(first).cast("date"), F.lit(chunk[-1]).cast("date")))
         w = Window.partitionBy("model_name").orderBy(F.col("collected_at").desc(), F.col("metric_id").desc())
         before = (rows.where(F.col("run_date") < F.lit(first).cast("date"))
                   .withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= BASELINE_ROWS).drop("__r"))
@@ -197,8 +203,7 @@ def correlate(scored: DataFrame, incidents: DataFrame) -> tuple[DataFrame, DataF
               .unionByName(newest.where("is_null_anomaly").select("model_name", "metric_id", "collected_at",
                                                                    F.col("null_z_score").alias("z_score"),
                                                                    F.lit("null_surge").alias("incident_type"))))
-    opened = open_incidents(incidents).select(F.col("incident_type").alias("__t"), norm_name("affected_model").alias("__m"),
-                                              F.col("incident_id").alias("existing_incident_id"))
+    opened = open_by_name(incidents).toDF("__t", "__m", "existing_incident_id")
     links = (alarms.join(opened, (F.col("incident_type") == F.col("__t")) & (norm_name(F.col("model_name")) == F.col("__m")), "left")
              .drop("__t", "__m")
              .withColumn("created", F.col("existing_incident_id").isNull())

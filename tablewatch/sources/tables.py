@@ -4,34 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables larger than this whose scan yields fewer splits than the session's default
-# parallelism are spread over that many partitions right after the scan.
-SPREAD_ABOVE_BYTES = 1 << 20
+from tablewatch.sources.files import is_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _size_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads table ``name`` of ``data_dir``; filters and projections applied later are pushed
-    into the Parquet scan by Catalyst.
-
-    A Parquet row group is the smallest unit a scan can split, so a table written as a
-    single large row group is read by one task. Such a table (above ``SPREAD_ABOVE_BYTES``
-    with fewer splits than the default parallelism) is redistributed round-robin after the
-    scan, so per-row work (casts, parsing, partial aggregates) uses every core. Tables on a
-    cluster-sized store already have more splits than cores and are left as they are."""
-    path = table_path(data_dir, name)
-    df = spark.read.parquet(path)
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism and _size_bytes(spark, path) > SPREAD_ABOVE_BYTES:
-        return df.repartition(parallelism)
-    return df
+    into the Parquet scan by Catalyst."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern under which a stream finds the files of table ``name``, be it one
+    Parquet file or a folder of them."""
+    if is_dir(spark, table_path(data_dir, name)):
+        return table_path(data_dir, name), "*.parquet"
+    return data_dir, f"{name}.parquet"

@@ -17,7 +17,7 @@ from tablewatch.functions.dates import hours_between, parse_iso_utc
 from tablewatch.operators.freshness import default_sla
 from tablewatch.session import work_dir
 from tablewatch.sources.files import path_exists
-from tablewatch.sources.tables import table_path
+from tablewatch.sources.tables import stream_location, table_path
 
 CHECK_AT = datetime(2026, 12, 1, 0, 0, 0)
 
@@ -28,11 +28,11 @@ def commit_state(commits: DataFrame) -> DataFrame:
 
 
 def run_watch(spark: SparkSession, source_dir: str, file_glob: str, schema, state_dir: str,
-              max_files_per_trigger: int = 1) -> None:
+              max_files_per_trigger: int | None = None) -> None:
     """Processes every commit file available under ``source_dir`` matching ``file_glob`` and
     stops; call again to pick up new files from the checkpoint."""
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    stream = spark.readStream.schema(schema).options(pathGlobFilter=file_glob, **limit).parquet(source_dir)
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
@@ -57,11 +57,12 @@ def with_breach(state: DataFrame, checked_at=CHECK_AT) -> DataFrame:
                         age.alias("age_hours")).withColumn("is_breached", F.col("age_hours") > F.col("sla_hours"))
 
 
-def stream_freshness_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freshness state per model after streaming the whole commit log."""
-    state_dir = work_dir(spark, "freshness-watch")
+def stream_freshness_watch(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Freshness state per model after streaming the whole commit log; an earlier run's ``state_dir`` goes on
+    from there."""
+    state_dir = state_dir or work_dir(spark, "freshness-watch")
     schema = spark.read.parquet(table_path(data_dir, "table_commits")).schema
-    run_watch(spark, data_dir, "table_commits.parquet", schema, state_dir)
+    run_watch(spark, *stream_location(spark, data_dir, "table_commits"), schema, state_dir)
     if not path_exists(spark, f"{state_dir}/updates"):
         return spark.createDataFrame([], "model_name string, last_updated_at timestamp_ntz, commits bigint, "
                                          "sla_hours int, age_hours double, is_breached boolean")

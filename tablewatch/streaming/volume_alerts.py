@@ -19,7 +19,7 @@ from tablewatch.operators.anomaly import BASELINE_ROWS, score_series
 from tablewatch.plans.metrics import METRIC_ORDER, distinct_metrics
 from tablewatch.session import work_dir
 from tablewatch.sources.files import path_exists
-from tablewatch.sources.tables import table_path
+from tablewatch.sources.tables import stream_location, table_path
 
 ALERT_SCHEMA = "metric_id string, model_name string, collected_at timestamp_ntz, alert_type string, z_score double"
 
@@ -33,9 +33,9 @@ def alerts_of(scored: DataFrame) -> DataFrame:
 
 
 def run_alerts(spark: SparkSession, source_dir: str, file_glob: str, schema, state_dir: str,
-               max_files_per_trigger: int = 1) -> None:
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+               max_files_per_trigger: int | None = None) -> None:
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    stream = spark.readStream.schema(schema).options(pathGlobFilter=file_glob, **limit).parquet(source_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("metric_id").isNotNull())
@@ -82,11 +82,12 @@ def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
                                                                            "alert_type", "z_score")
 
 
-def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per metric row after streaming the whole metric history."""
-    state_dir = work_dir(spark, "volume-alerts")
+def stream_volume_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Alerts per metric row after streaming the whole metric history; an earlier run's ``state_dir`` goes on
+    from there."""
+    state_dir = state_dir or work_dir(spark, "volume-alerts")
     schema = spark.read.parquet(table_path(data_dir, "quality_metrics")).schema
-    run_alerts(spark, data_dir, "quality_metrics.parquet", schema, state_dir)
+    run_alerts(spark, *stream_location(spark, data_dir, "quality_metrics"), schema, state_dir)
     if not path_exists(spark, f"{state_dir}/touched"):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return current_alerts(spark, state_dir)

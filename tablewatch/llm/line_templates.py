@@ -1,7 +1,7 @@
 """Drops lines that recur across documents, found by a fixed-depth template tree.
 
 A line descends by its number of tokens and its leading tokens to a leaf; tokens with digits count as variable
-fields. Lines that agree with the leaf's first line in most of their segments share its template, whatever
+fields, unless they make up most of the line, as in a table of numbers. Lines that agree with the leaf's first line in most of their segments share its template, whatever
 fields vary in the others; the rest stand for themselves. Only hashes of lines travel between tasks."""
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ def _document_key() -> Column:
 def line_table(docs: DataFrame, depth: int) -> DataFrame:
     """One row per non-blank line: its document and position, its leaf in the tree, and segment hashes."""
     fields = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*", "*")
+    pairs = F.arrays_zip(F.split("text", "\n").alias("line"), F.split(fields, "\n").alias("fields"))
+    words, masked = F.split(F.trim("pair.line"), r"\s+"), F.split(F.trim("pair.fields"), r"\s+")
+    fixed = F.size(F.filter(masked, lambda token: token != "*"))
     lines = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("doc"),
-                         F.posexplode(F.split(fields, "\n")).alias("pos", "line"))
-             .withColumn("tokens", F.split(F.trim("line"), r"\s+")).where(F.trim("line") != "")
+                         F.posexplode(pairs).alias("pos", "pair")).where(F.trim("pair.line") != "")
+             .withColumn("tokens", F.when(2 * fixed >= F.size(masked), masked).otherwise(words))
              .withColumn("n", F.size("tokens")))
     segment = F.transform(F.sequence(F.lit(0), F.lit(SEGMENTS - 1)), lambda i: F.hash(F.slice(
         "tokens", F.floor(i * F.col("n") / SEGMENTS).cast("int") + 1,

@@ -93,6 +93,8 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def _best(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The ``k`` best distinct vectors for each query among the leaves of one cell that it reaches."""
+    if not len(rows) or not len(queries):  # a cell that no query reaches, or without rows
+        return pa.table({"query": pa.array([], pa.int64()), "key": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     vectors, wanted = _matrix(rows.column("vector")), _matrix(queries.column("vector"))
     keys, leaves = rows.column("key").to_numpy(), rows.column("leaf").to_numpy()
     order = np.argsort(leaves, kind="stable")

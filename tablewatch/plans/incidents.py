@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tablewatch.functions.json import json_object, merge_objects, object_text
 from tablewatch.operators import incidents as ops
 from tablewatch.session import work_dir
 from tablewatch.sources.tables import read_table
@@ -23,10 +22,9 @@ def apply_incident_events(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Replays the request log into the incident table; rejected requests and their reasons
     are written beside the new table."""
     out = out_dir or work_dir(spark, "incidents")
-    j = verdicts(spark, data_dir).cache()
+    j = verdicts(spark, data_dir)
     ops.rejected_events(j).write.mode("overwrite").parquet(f"{out}/rejected_events")
     ops.incident_table(j).write.mode("overwrite").parquet(f"{out}/incidents")
-    j.unpersist()
     return spark.read.parquet(f"{out}/incidents")
 
 
@@ -56,11 +54,7 @@ def incident_actual_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_merge_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's details: its create details merged with its accepted detect's."""
-    j = verdicts(spark, data_dir).where("accepted")
-    c = j.where(F.col("action") == "create").select("incident_id", F.col("details").alias("__c"))
-    d = j.where(F.col("action") == "detect").select("incident_id", F.col("details").alias("__d"))
-    return c.join(d, "incident_id", "left").select(
-        "incident_id", object_text(merge_objects(json_object("__c"), json_object("__d"))).alias("details"))
+    return incidents_of(spark, data_dir).select("incident_id", F.col("incident_details").alias("details"))
 
 
 def incident_open(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +73,7 @@ def list_incidents(incidents: DataFrame, status: str | None = None, limit: int =
     so only ``limit`` rows ever reach one task."""
     n = max(int(limit), 1)
     rows = incidents if status is None else incidents.where(F.col("status") == status)
-    timed = rows.join(ops.incident_timings(rows).select("incident_id", "mttd_seconds", "mttr_seconds"), "incident_id")
-    top = timed.orderBy(F.col("created_at").desc(), F.col("incident_id").desc()).limit(n)
+    top = ops.timed(rows).orderBy(F.col("created_at").desc(), F.col("incident_id").desc()).limit(n)
     w = Window.orderBy(F.col("created_at").desc(), F.col("incident_id").desc())
     return top.select(
         F.row_number().over(w).cast("int").alias("list_rank"), "incident_id", "status", "created_at",
@@ -95,9 +88,7 @@ def incident_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_mttd_mttr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident counts and mean times to detect and resolve per type and severity."""
-    inc = incidents_of(spark, data_dir)
-    t = ops.incident_timings(inc).join(inc.select("incident_id", "severity"), "incident_id")
-    return t.groupBy("incident_type", "severity").agg(
+    return ops.timed(incidents_of(spark, data_dir)).groupBy("incident_type", "severity").agg(
         F.count("*").alias("incidents"), F.count("mttd_seconds").alias("detected"),
         F.count("mttr_seconds").alias("resolved"), F.avg("mttd_seconds").alias("mean_mttd_seconds"),
         F.avg("mttr_seconds").alias("mean_mttr_seconds"), F.max("mttr_seconds").alias("max_mttr_seconds"))

@@ -17,11 +17,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablewatch.functions.ids import hashed_id, hashed_uuid
-from tablewatch.functions.json import json_object, merge_objects, object_text
 from tablewatch.functions.names import norm_name
 from tablewatch.operators.anomaly import BASELINE_ROWS, null_scores, score_series, volume_scores
 from tablewatch.operators.history import append_history
-from tablewatch.operators.incidents import incident_table, open_by_name, request_verdicts
+from tablewatch.operators.incidents import detect_incidents, incident_table, open_by_name, request_verdicts
 from tablewatch.operators.profile import column_null_profile, profile_from_columns
 from tablewatch.plans.metrics import METRIC_ORDER, SCORE_COLUMNS, distinct_metrics
 from tablewatch.plans.warehouse import MODEL_KEYS, Warehouse
@@ -72,36 +71,6 @@ def link_alarms(scored: DataFrame, incidents: DataFrame, at) -> DataFrame:
     return out
 
 
-def detect_incidents(incidents: DataFrame, alarms: DataFrame, keep_stored: bool = True) -> DataFrame:
-    """Creates the incidents named by ``alarms`` that do not exist yet (HIGH, INJECTED at the
-    alarm time) and marks every alarmed incident detected at that time with its z-score and
-    evidence. The stored severity and z-score win over the alarm's when ``keep_stored``.
-
-    ``alarms`` has incident_id, incident_type, model_name, detected_at, z_score, details."""
-    known = incidents.select("incident_id")
-    created = (alarms.join(known, "incident_id", "left_anti").select(
-        "incident_id", "incident_type", F.col("model_name").alias("affected_model"),
-        F.col("detected_at").alias("injected_at"), F.lit(None).cast("timestamp_ntz").alias("detected_at"),
-        F.lit(None).cast("timestamp_ntz").alias("resolved_at"), F.lit("INJECTED").alias("status"),
-        F.lit("HIGH").alias("severity"), F.lit(None).cast("double").alias("z_score"),
-        F.lit(None).cast("int").alias("blast_radius_rank"), F.lit(None).cast("int").alias("actual_rank"),
-        F.lit("{}").alias("incident_details"), F.col("detected_at").alias("created_at")))
-    allinc = incidents.unionByName(created)
-    a = alarms.select("incident_id", F.col("detected_at").alias("__at"), F.col("z_score").alias("__z"),
-                      F.col("details").alias("__details"), F.lit(True).alias("__hit"))
-    j = allinc.join(a, "incident_id", "left")
-    hit = F.coalesce(F.col("__hit"), F.lit(False)) & (F.col("status") == "INJECTED")
-    z = F.coalesce("z_score", "__z") if keep_stored else F.coalesce("__z", "z_score")
-    return j.select(
-        "incident_id", "incident_type", "affected_model", "injected_at",
-        F.when(hit, F.col("__at")).otherwise(F.col("detected_at")).alias("detected_at"), "resolved_at",
-        F.when(hit, "DETECTED").otherwise(F.col("status")).alias("status"),
-        F.when(hit & ~F.lit(keep_stored), "HIGH").otherwise(F.col("severity")).alias("severity"),
-        F.when(hit, z).otherwise(F.col("z_score")).alias("z_score"), "blast_radius_rank", "actual_rank",
-        F.when(hit, object_text(merge_objects(json_object("incident_details"), json_object("__details"))))
-        .otherwise(F.col("incident_details")).alias("incident_details"), "created_at")
-
-
 def collect_quality(spark: SparkSession, models: dict[str, DataFrame], quality_metrics: DataFrame,
                     incidents: DataFrame, out_dir: str, run_at=RUN_AT) -> DataFrame:
     """One quality run: profiles (one aggregate per model, unioned into one job), scores
@@ -193,18 +162,19 @@ def score_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlate(scored: DataFrame, incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Alarms of each model's newest scored row, each attached to the open incident of its
+    """Alarms of each model's newest scored row over all spellings of its name, each attached to the open incident of its
     type and model or to a new HIGH incident, then detected at the metric's time keeping
     stored severity and z-score. Returns (links, updated incidents)."""
     w = Window.partitionBy("model_name").orderBy(F.col("collected_at").desc(), F.col("metric_id").desc())
-    newest = scored.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
+    newest = (scored.withColumn("model_name", norm_name("model_name"))
+              .withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1))
     alarms = (newest.where("is_volume_anomaly").select("model_name", "metric_id", "collected_at", "z_score",
                                                        F.lit("volume_anomaly").alias("incident_type"))
               .unionByName(newest.where("is_null_anomaly").select("model_name", "metric_id", "collected_at",
                                                                    F.col("null_z_score").alias("z_score"),
                                                                    F.lit("null_surge").alias("incident_type"))))
     opened = open_by_name(incidents).toDF("__t", "__m", "existing_incident_id")
-    links = (alarms.join(opened, (F.col("incident_type") == F.col("__t")) & (norm_name(F.col("model_name")) == F.col("__m")), "left")
+    links = (alarms.join(opened, (F.col("incident_type") == F.col("__t")) & (F.col("model_name") == F.col("__m")), "left")
              .drop("__t", "__m")
              .withColumn("created", F.col("existing_incident_id").isNull())
              .withColumn("incident_id", F.coalesce("existing_incident_id",

@@ -6,9 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tablewatch.operators.incidents import open_by_name
+from tablewatch.operators.incidents import detect_incidents, open_by_name
 from tablewatch.plans.loading import fold_supplier_extracts, merge_upsert, snap_supplier
-from tablewatch.plans.monitoring import backfill_scores, detect_incidents
+from tablewatch.plans.monitoring import backfill_scores
 from tablewatch.streaming.freshness_watch import stream_freshness_watch
 
 

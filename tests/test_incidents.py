@@ -87,6 +87,34 @@ def test_replay_matches_sequential(spark, folder):
             s["status"], s["type"], s["sev"], s["detected_at"], s["resolved_at"], s["actual_rank"])
 
 
+def test_a_hot_incident_is_split_and_the_cleaned_log_is_read_once(spark):
+    """Made-up log in which nearly all requests go to one incident."""
+    from pyspark.sql import functions as F
+
+    id_ = F.col("id")
+    events = spark.range(60_000).select(
+        id_.alias("event_id"), F.when(id_ % 20 > 0, "INC-hot").otherwise(F.concat(F.lit("INC-"), id_)).alias("incident_id"),
+        F.when((id_ < 2) | (id_ % 20 == 0), "create").otherwise("rank").alias("action"),
+        F.timestamp_seconds(id_).cast("timestamp_ntz").alias("event_at"), F.lit("null_surge").alias("incident_type"),
+        F.lit("dim_part").alias("affected_model"), F.lit("LOW").alias("severity"), F.lit(None).cast("double").alias("z_score"),
+        F.lit(None).cast("int").alias("blast_radius_rank"), F.lit(1).alias("actual_rank"), F.sha2(id_.cast("string"), 512).alias("details"))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        shown = request_verdicts(events).select("event_id", "details", "reason")
+        shown.collect()
+        plan = shown._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "skew=true" in plan
+        assert plan.count("FileScan parquet") == 2  # the log and the positions
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_shallow_merge_example(spark):
     df = spark.createDataFrame([('{"a":1,"k":2}', '{"a":null,"c":"z"}'), ("[1]", "not json")], "o string, n string")
     got = [r[0] for r in df.select(object_text(merge_objects(json_object("o"), json_object("n")))).collect()]

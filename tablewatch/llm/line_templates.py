@@ -1,8 +1,9 @@
 """Drops lines that recur across documents, found by a fixed-depth template tree.
 
 A line descends by its number of tokens and its leading tokens to a leaf; tokens with digits count as variable
-fields, unless they make up most of the line, as in a table of numbers. Lines that agree with the leaf's first line in most of their segments share its template, whatever
-fields vary in the others; the rest stand for themselves. Only hashes of lines travel between tasks."""
+fields, unless they make up most of the line, as in a table of numbers. Lines that agree with the leaf's first line
+in most of their segments share its template, whatever fields vary in the others; the rest stand for themselves.
+Only hashes of lines travel between tasks."""
 
 from __future__ import annotations
 
@@ -21,7 +22,8 @@ def _document_key() -> Column:
 
 def line_table(docs: DataFrame, depth: int) -> DataFrame:
     """One row per non-blank line: its document and position, its leaf in the tree, and segment hashes."""
-    fields = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*", "*")
+    # From one token with a digit to the next: what lies between stays, so long texts take linear time.
+    fields = F.regexp_replace("text", r"\G((?:[^0-9]*\s)?)[^\s0-9]*+[0-9]\S*", "$1*")
     pairs = F.arrays_zip(F.split("text", "\n").alias("line"), F.split(fields, "\n").alias("fields"))
     words, masked = F.split(F.trim("pair.line"), r"\s+"), F.split(F.trim("pair.fields"), r"\s+")
     fixed = F.size(F.filter(masked, lambda token: token != "*"))

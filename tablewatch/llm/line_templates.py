@@ -1,9 +1,9 @@
 """Drops lines that recur across documents, found by a fixed-depth template tree.
 
 A line descends by its number of tokens and its leading tokens to a leaf; tokens with digits count as variable
-fields, unless they make up most of the line, as in a table of numbers. Lines that agree with the leaf's first line
-in most of their segments share its template, whatever fields vary in the others; the rest stand for themselves.
-Only hashes of lines travel between tasks."""
+fields, unless they make up most of the line, as in a table of numbers. Lines that agree with
+the leaf's first line in most of their tokens share its template; the rest stand for themselves.
+Only hashes of tokens and lines travel between tasks."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tablewatch.llm.frames import stored
 
-SEGMENTS = 8
+#: The lines of a leaf are first compared within so many parts, so that a template with many variants is spread out.
+PARTS = 64
 
 
 def _document_key() -> Column:
@@ -21,21 +22,47 @@ def _document_key() -> Column:
 
 
 def line_table(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per non-blank line: its document and position, its leaf in the tree, and segment hashes."""
+    """One row per non-blank line: its document and position, its leaf in the tree, a hash of
+    its wording, and hashes of its tokens."""
     # From one token with a digit to the next: what lies between stays, so long texts take linear time.
     fields = F.regexp_replace("text", r"\G((?:[^0-9]*\s)?)[^\s0-9]*+[0-9]\S*", "$1*")
     pairs = F.arrays_zip(F.split("text", "\n").alias("line"), F.split(fields, "\n").alias("fields"))
     words, masked = F.split(F.trim("pair.line"), r"\s+"), F.split(F.trim("pair.fields"), r"\s+")
-    fixed = F.size(F.filter(masked, lambda token: token != "*"))
+    fixed = F.size(F.array_remove(masked, "*"))
     lines = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("doc"),
                          F.posexplode(pairs).alias("pos", "pair")).where(F.trim("pair.line") != "")
              .withColumn("tokens", F.when(2 * fixed >= F.size(masked), masked).otherwise(words))
              .withColumn("n", F.size("tokens")))
-    segment = F.transform(F.sequence(F.lit(0), F.lit(SEGMENTS - 1)), lambda i: F.hash(F.slice(
-        "tokens", F.floor(i * F.col("n") / SEGMENTS).cast("int") + 1,
-        F.floor((i + 1) * F.col("n") / SEGMENTS).cast("int") - F.floor(i * F.col("n") / SEGMENTS).cast("int"))))
     return lines.select("doc_id", "doc", "pos", "n", F.xxhash64("n", F.slice("tokens", 1, depth)).alias("leaf"),
-                        segment.alias("segments"))
+                        F.xxhash64("n", "tokens").alias("wording"), F.transform("tokens", lambda t: F.hash(t)).alias("rest"))
+
+
+def _grouped(wordings: DataFrame, alike: float, *cell: str | Column) -> DataFrame:
+    """``wordings`` of each cell with the ``template`` they join: the first wording of the cell, in document order,
+    if it agrees in a share of ``alike`` of the tokens."""
+    def agrees(one: Column, other: Column) -> Column:
+        same = F.zip_with(one["rest"], other["rest"], lambda a, b: a == b)
+        return F.size(F.filter(same, lambda equal: equal)) >= alike * F.size(one["rest"])
+
+    def with_template(starts: Column) -> Column:
+        return F.transform("lines", lambda line: F.struct(
+            *[line[c].alias(c) for c in ("first", "leaf", "wording", "rest")],
+            F.coalesce(F.get(F.filter(starts, lambda start: agrees(start, line)), F.lit(0))["wording"], line["wording"]).alias("template")))
+
+    lines = F.sort_array(F.collect_list(F.struct("first", "leaf", "wording", "rest"))).alias("lines")
+    return wordings.groupBy(*cell).agg(lines).select(F.inline(F.aggregate(
+        "lines", F.slice("lines", 1, 1), lambda starts, line: starts,
+        with_template)))
+
+
+def line_templates(lines: DataFrame, alike: float) -> DataFrame:
+    """The ``template`` of every ``wording`` that shares its leaf with others; both are hashes of wordings."""
+    wordings = lines.where("rest is not null").groupBy("leaf", "wording").agg(
+        F.min(F.struct(F.struct("doc_id", "doc", "pos").alias("first"), "rest")).alias("line")).select("leaf", "wording", "line.*")
+    parts = stored(_grouped(wordings, alike, "leaf", F.pmod("wording", F.lit(PARTS))), "line-parts")
+    starts = _grouped(parts.where("wording = template").drop("template"), alike, "leaf")
+    return parts.select("wording", F.col("template").alias("part")).join(
+        starts.select(F.col("wording").alias("part"), "template"), "part").select("wording", "template")
 
 
 def recurring_lines(docs: DataFrame, depth: int = 4, alike: float = 0.75, long_line: int = 8,
@@ -47,18 +74,20 @@ def recurring_lines(docs: DataFrame, depth: int = 4, alike: float = 0.75, long_l
     lines = stored(line_table(docs, depth), "lines")
     order = F.struct("doc_id", "doc", "pos")
     shared = F.min("doc") != F.max("doc")
-    leaves = (lines.groupBy("leaf").agg(shared.alias("shared"), F.min(F.struct(order.alias("at"), "segments"))
-                                        .alias("first")).where("shared"))
-    same = F.aggregate(F.zip_with("segments", "first.segments", lambda a, b: (a == b).cast("int")), F.lit(0),
-                       lambda total, x: total + x)
-    members = stored(
-        lines.join(leaves, "leaf").withColumn("template", F.when(same >= alike * SEGMENTS, F.col("leaf"))
-                                              .otherwise(F.xxhash64("leaf", "segments")))
-        .select("template", "n", "doc_id", "doc", "pos"), "line-templates")
+    leaves = (lines.groupBy("leaf").agg(shared.alias("shared"), (F.min("wording") != F.max("wording")).alias("varied"))
+              .where("shared").drop("shared"))
+    lines = stored(lines.join(leaves, "leaf").withColumn("rest", F.when(F.col("varied"), F.col("rest"))).drop("varied"),
+                   "shared-lines")
+    wordings = lines.groupBy("wording", "n").agg(F.min("doc").alias("low"), F.max("doc").alias("high"),
+                                                 F.count("*").alias("repeats"), F.min(order).alias("first"))
+    members = stored(wordings.join(line_templates(lines, alike), "wording", "left")
+                     .withColumn("template", F.coalesce("template", "wording")), "line-templates")
     recurring = (members.groupBy("template").agg(
-        shared.alias("shared"), F.count("*").alias("repeats"), F.max("n").alias("n"), F.min(order).alias("first"))
+        (F.min("low") != F.max("high")).alias("shared"), F.sum("repeats").alias("repeats"), F.max("n").alias("n"),
+        F.min("first").alias("first"))
         .where(F.col("shared") & ((F.col("n") >= long_line) | (F.col("repeats") >= short_repeats))))
-    repeats = members.drop("n").join(recurring.select("template", "first"), "template").where(order != F.col("first"))
+    found = members.select("template", "wording").join(recurring.select("template", "first"), "template")
+    repeats = lines.select("wording", "doc_id", "doc", "pos").join(found, "wording").where(order != F.col("first"))
     return repeats.groupBy("doc").agg(F.collect_set("pos").alias("drop"))
 
 

@@ -2,7 +2,7 @@
 
 A line descends by its number of tokens and its leading tokens to a leaf; tokens with digits count as variable
 fields, unless they make up most of the line, as in a table of numbers. Lines that agree with
-the leaf's first line in most of their tokens share its template; the rest stand for themselves.
+the leaf's first line in most of the tokens after the leading ones share its template; the rest stand for themselves.
 Only hashes of tokens and lines travel between tasks."""
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def _document_key() -> Column:
 
 def line_table(docs: DataFrame, depth: int) -> DataFrame:
     """One row per non-blank line: its document and position, its leaf in the tree, a hash of
-    its wording, and hashes of its tokens."""
+    its wording, and hashes of the tokens that the leaf leaves open."""
     # From one token with a digit to the next: what lies between stays, so long texts take linear time.
     fields = F.regexp_replace("text", r"\G((?:[^0-9]*\s)?)[^\s0-9]*+[0-9]\S*", "$1*")
     pairs = F.arrays_zip(F.split("text", "\n").alias("line"), F.split(fields, "\n").alias("fields"))
@@ -33,13 +33,14 @@ def line_table(docs: DataFrame, depth: int) -> DataFrame:
                          F.posexplode(pairs).alias("pos", "pair")).where(F.trim("pair.line") != "")
              .withColumn("tokens", F.when(2 * fixed >= F.size(masked), masked).otherwise(words))
              .withColumn("n", F.size("tokens")))
+    rest = F.slice("tokens", depth + 1, F.greatest(F.col("n") - depth, F.lit(0)))
     return lines.select("doc_id", "doc", "pos", "n", F.xxhash64("n", F.slice("tokens", 1, depth)).alias("leaf"),
-                        F.xxhash64("n", "tokens").alias("wording"), F.transform("tokens", lambda t: F.hash(t)).alias("rest"))
+                        F.xxhash64("n", "tokens").alias("wording"), F.transform(rest, lambda t: F.hash(t)).alias("rest"))
 
 
 def _grouped(wordings: DataFrame, alike: float, *cell: str | Column) -> DataFrame:
     """``wordings`` of each cell with the ``template`` they join: the first wording of the cell, in document order,
-    if it agrees in a share of ``alike`` of the tokens."""
+    if it agrees in a share of ``alike`` of the open tokens."""
     def agrees(one: Column, other: Column) -> Column:
         same = F.zip_with(one["rest"], other["rest"], lambda a, b: a == b)
         return F.size(F.filter(same, lambda equal: equal)) >= alike * F.size(one["rest"])

@@ -1,8 +1,8 @@
 """Drops lines that recur across documents, found by a fixed-depth template tree.
 
 A line descends by its number of tokens and its leading tokens to a leaf; tokens with digits count as variable
-fields, unless they make up most of the line, as in a table of numbers. Lines that agree with
-the leaf's first line in most of the tokens after the leading ones share its template; the rest stand for themselves.
+fields, unless they make up most of the line, as in a table of numbers. A leaf holds any number of templates. A line
+joins the first one that it agrees with in most of the tokens after the leading ones, or starts a template itself.
 Only hashes of tokens and lines travel between tasks."""
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def line_table(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _grouped(wordings: DataFrame, alike: float, *cell: str | Column) -> DataFrame:
-    """``wordings`` of each cell with the ``template`` they join: the first wording of the cell, in document order,
-    if it agrees in a share of ``alike`` of the open tokens."""
+    """``wordings`` of each cell with the ``template`` they join: the first wording, in document order, that starts
+    a template and agrees in a share of ``alike`` of the open tokens."""
     def agrees(one: Column, other: Column) -> Column:
         same = F.zip_with(one["rest"], other["rest"], lambda a, b: a == b)
         return F.size(F.filter(same, lambda equal: equal)) >= alike * F.size(one["rest"])
@@ -48,11 +48,12 @@ def _grouped(wordings: DataFrame, alike: float, *cell: str | Column) -> DataFram
     def with_template(starts: Column) -> Column:
         return F.transform("lines", lambda line: F.struct(
             *[line[c].alias(c) for c in ("first", "leaf", "wording", "rest")],
-            F.coalesce(F.get(F.filter(starts, lambda start: agrees(start, line)), F.lit(0))["wording"], line["wording"]).alias("template")))
+            F.get(F.filter(starts, lambda start: agrees(start, line)), F.lit(0))["wording"].alias("template")))
 
     lines = F.sort_array(F.collect_list(F.struct("first", "leaf", "wording", "rest"))).alias("lines")
     return wordings.groupBy(*cell).agg(lines).select(F.inline(F.aggregate(
-        "lines", F.slice("lines", 1, 1), lambda starts, line: starts,
+        "lines", F.slice("lines", 1, 1), lambda starts, line: F.when(
+            F.exists(starts, lambda start: agrees(start, line)), starts).otherwise(F.concat(starts, F.array(line))),
         with_template)))
 
 

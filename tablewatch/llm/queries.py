@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import (decontamination, line_templates, lm_scoring, nearest, packing, quality, secrets, simhash, token_files,
-                            toxicity)
+from tablewatch.llm import (decontamination, line_templates, lm_scoring, minhash, nearest, packing, quality, ranking, secrets, simhash,
+                            token_files, toxicity)
 from tablewatch.sources.tables import table_path
 
 
@@ -84,3 +84,13 @@ def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def draw_quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn by how much they read like those labelled good; as many as the labels find good."""
     return quality.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one of each group to keep."""
+    return minhash.near_duplicate_groups(_table(spark, data_dir, "documents"), width=2, similarity=0.8)
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.best_documents(_table(spark, data_dir, "benchmark"), _table(spark, data_dir, "documents"), k=10)

@@ -23,7 +23,7 @@ PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 # A space between two other white-space characters, or after one at the end of a text.
 INNER_SPACE = "[\\s\\x0b\\x{85}\\p{Z}] ([\\s\\x0b\\x{85}\\p{Z}]|$)"
 
-REMEMBERED = 1_200_000  # words and parts that a worker keeps, about 200 MB
+REMEMBERED = 1_200_000  # words and parts that a worker keeps, about 200 MB; callers with less room ask for fewer
 
 
 def _byte_alphabet() -> dict[int, str]:
@@ -39,7 +39,8 @@ class ColumnEncoder:
     ``tokenizer_json`` is the content of a ``tokenizers`` file. Whether white space is part of the tokens
     (a leading space belongs to its word) or is dropped is found by encoding a probe."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -76,7 +77,7 @@ class ColumnEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids end."""
-        if len(self.parts) + len(self.words) > REMEMBERED:
+        if len(self.parts) + len(self.words) > self.remembered:
             self.parts.clear()
             self.words.clear()
         whole = np.zeros(len(texts), dtype=bool)
@@ -120,9 +121,9 @@ class ColumnEncoder:
 
 
 @functools.lru_cache(maxsize=4)
-def encoder_of(tokenizer_json: str) -> ColumnEncoder:
+def encoder_of(tokenizer_json: str, remembered: int = REMEMBERED) -> ColumnEncoder:
     """One encoder per tokenizer and Python worker."""
-    return ColumnEncoder(tokenizer_json)
+    return ColumnEncoder(tokenizer_json, remembered)
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from tablewatch.llm.frames import stored
 
 
+PAIRS = 500_000  # pairs of a query and a row held at a time
+
+
 class Forest:
     """``trees`` random-projection trees over ``sample``, split at the median until ``leaf`` rows are left.
 
@@ -64,7 +67,7 @@ class Forest:
         return out
 
     def search(self, vector: np.ndarray, rows: int) -> list[int]:
-        """The most promising leaves of all trees that together held ``rows`` rows of the sample."""
+        """The most promising leaves of all trees that together hold ``rows`` rows."""
         margins = (self.normals @ vector - self.cuts).tolist()
         queue = [(-np.inf, root) for root in self.roots]
         found, seen = [], 0
@@ -91,45 +94,68 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
+def _ranked(asked: np.ndarray, row: np.ndarray, score: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` best pairs of every query, each pair once; equal scores go by key."""
+    order = np.lexsort((keys[row], row, asked))
+    order = order[np.diff(asked[order] * len(keys) + row[order], prepend=-1) != 0]  # several trees find the same row
+    order = order[np.lexsort((keys[row[order]], -score[order], asked[order]))]
+    own = asked[order]
+    return order[np.arange(len(own)) - np.searchsorted(own, own) < k]
+
+
 def _best(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best distinct vectors for each query among the leaves of one cell that it reaches."""
+    """The ``k`` best distinct vectors for each query among the leaves of one cell that it reaches.
+
+    Leaves are gone through one after another. Of the pairs found, only the best of each query are kept, and only pairs
+    that reach the worst of them are added."""
     if not len(rows) or not len(queries):  # a cell that no query reaches, or without rows
         return pa.table({"query": pa.array([], pa.int64()), "key": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-    vectors, wanted = _matrix(rows.column("vector")), _matrix(queries.column("vector"))
-    keys, leaves = rows.column("key").to_numpy(), rows.column("leaf").to_numpy()
+    wanted, leaves = _matrix(queries.column("vector")), rows.column("leaf").to_numpy()
+    keys, first, place = np.unique(rows.column("key").to_numpy(), return_index=True, return_inverse=True)
+    vectors = _matrix(rows.column("vector").take(pa.array(first)))
     order = np.argsort(leaves, kind="stable")
-    names, firsts = np.unique(leaves[order], return_index=True)
-    groups = dict(zip(names.tolist(), np.split(order, firsts[1:])))
+    names, starts = np.unique(leaves[order], return_index=True)
+    groups = dict(zip(names.tolist(), np.split(place[order], starts[1:])))
     reached = queries.column("leaves").combine_chunks()
     query = np.repeat(np.arange(len(reached)), np.asarray(pc.list_value_length(reached)))
     leaf = reached.flatten().to_numpy()
-    pairs = [np.empty((0, 2), dtype=np.int64)]
-    for name in np.unique(leaf).tolist():
+    order = np.argsort(leaf, kind="stable")
+    names, starts = np.unique(leaf[order], return_index=True)
+    least = np.full(len(wanted), -np.inf)
+    asked, row, score = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
+    waiting, size = [], 0
+
+    def settle() -> None:
+        nonlocal asked, row, score, waiting, size
+        asked, row, score = (np.concatenate(c) for c in zip((asked, row, score), *waiting))
+        kept = _ranked(asked, row, score, keys, k)
+        asked, row, score, waiting, size = asked[kept], row[kept], score[kept], [], 0
+        full = np.flatnonzero(np.bincount(asked, minlength=len(wanted)) == k)
+        least[full] = score[np.searchsorted(asked, full, side="right") - 1] - 1e-12
+
+    for name, asking in zip(names.tolist(), np.split(query[order], starts[1:])):
         if (own := groups.get(name)) is None:
             continue
-        asking = query[leaf == name]
-        scores = wanted[asking] @ vectors[own].T
-        top = np.argpartition(-scores, k - 1, axis=1)[:, :k] if len(own) > k else np.tile(np.arange(len(own)), (len(asking), 1))
-        pairs.append(np.stack([np.repeat(asking, top.shape[1]), own[top.ravel()]], axis=1))
-    asked, row = np.concatenate(pairs).T
+        for low in range(0, len(own) * len(asking), PAIRS):  # a part of the queries at a time, if there are many pairs
+            part = asking[low // len(own):(low + PAIRS) // len(own)]
+            scores = wanted[part] @ vectors[own].T
+            i, j = np.nonzero(scores >= least[part, None])
+            waiting.append((part[i], own[j], scores[i, j]))
+            size += len(i)
+            if size > PAIRS:
+                settle()
+    settle()
     score = np.einsum("ij,ij->i", wanted[asked], vectors[row])
-    order = np.lexsort((keys[row], -score, asked))
-    asked, row, score = asked[order], row[order], score[order]
-    new = np.ones(len(asked), dtype=bool)  # the same vector may come from several trees
-    new[1:] = (asked[1:] != asked[:-1]) | (keys[row[1:]] != keys[row[:-1]])
-    asked, row, score = asked[new], row[new], score[new]
-    rank = np.arange(len(asked)) - np.searchsorted(asked, asked)
-    kept = rank < k
-    return pa.table({"query": queries.column("key").take(pa.array(asked[kept])), "key": keys[row[kept]], "score": score[kept]})
-
-
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 8, leaf: int = 100,
-                    sample: int = 20_000, reach: float = 1.5) -> DataFrame:
+    return pa.table({"query": queries.column("key").take(pa.array(asked)), "key": keys[row], "score": score})
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 12, leaf: int = 60,
+                    sample: int = 20_000, compared: int = 30_000) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` rows found nearest to each row for which
     ``is_query`` holds, itself excluded; ties go to the smaller ``vec_id``.
 
-    The forest is fitted to ``sample`` distinct vectors; every row is indexed. A query opens leaves until they held
-    ``reach`` times the sample's rows, over all trees. Vectors without a direction and rows without ``vec_id`` take
+    The forest is fitted to ``sample`` distinct vectors; every row is indexed. A query opens leaves until they hold
+    ``compared`` rows, over all trees, whatever the size of the table. Vectors without a direction and rows without ``vec_id`` take
     no part. Equal vectors are searched once, and only the ``k + 1`` smallest ids of each can be among the results."""
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -158,23 +184,25 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, trees: in
     kind = distinct.schema["vector"].dataType.simpleString()
     indexed = stored(distinct.select("key", "vector").mapInArrow(index, f"leaf int, key long, vector {kind}"), "leaves")
     # A leaf can hold many rows that the sample knew little of: it is split, and queries visit all its parts.
-    large = indexed.groupBy("leaf").count().where("count > 50000").collect()
-    parts = {row["leaf"]: row["count"] // 50_000 + 1 for row in large}
-    asked_type = pa.schema([("cell", pa.int32()), ("key", pa.int64()), ("vector", chosen.schema.field("vector").type),
-                            ("leaves", pa.list_(pa.int32()))])
+    sizes = {row["leaf"]: row["count"] for row in indexed.groupBy("leaf").count().collect()}  # leaves are as few as the sample
+    parts = {leaf: size // 50_000 + 1 for leaf, size in sizes.items() if size > 50_000}
+    forest.sizes = [sizes.get(node, 0) for node in range(len(forest.cuts))]
 
     def walk(batches):
         for batch in batches:
-            found = []
+            at, cell, leaves = [], [], []
             matrix = _matrix(batch.column("vector"))
             for i, point in enumerate(np.column_stack([matrix, np.zeros(len(matrix))])):
                 reached: dict[int, list[int]] = {}
-                for node in forest.search(point, int(reach * len(points))):
+                for node in forest.search(point, compared):
                     for part in range(parts.get(node, 1)):
                         reached.setdefault((node + part) % cells, []).append(node)
-                row = {"key": batch.column("key")[i].as_py(), "vector": batch.column("vector")[i].as_py()}
-                found += [row | {"cell": cell, "leaves": nodes} for cell, nodes in reached.items()]
-            yield from pa.Table.from_pylist(found, asked_type).to_batches()
+                at += [i] * len(reached)
+                cell += reached
+                leaves += reached.values()
+            at = pa.array(at, pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int32()), batch.column("key").take(at), batch.column("vector").take(at),
+                                              pa.array(leaves, pa.list_(pa.int32()))], names=["cell", "key", "vector", "leaves"])
 
     splits = F.lit(1)
     for node, n in parts.items():

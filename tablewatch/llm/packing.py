@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tablewatch.llm.bpe import encoder_of, tokenizer_text
 from tablewatch.llm.frames import binary_column, id_and_text, slices, stored
 
+REMEMBERED = 300_000  # words kept by a worker, about 50 MB: packing follows other work in the same workers
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -32,8 +33,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     definition = tokenizer_text(tokenizer, tokenizer_dir)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(definition)
-        for batch in slices(batches, "text"):
+        pa.default_memory_pool().release_unused()  # what earlier work of this worker left behind
+        encoder = encoder_of(definition, REMEMBERED)
+        for batch in slices(batches, "text", 2 << 20):
             ids, ends = encoder.encode(batch.column("text"))
             ids = np.insert(ids, ends, end_id).astype("<u4")
             ends = ends + np.arange(1, len(ends) + 1)

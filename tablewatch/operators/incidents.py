@@ -173,10 +173,11 @@ def incident_timings(incidents: DataFrame) -> DataFrame:
     return timed(incidents).select("incident_id", "incident_type", "affected_model", "status", "mttd_seconds", "mttr_seconds")
 
 
-def detect_incidents(incidents: DataFrame, alarms: DataFrame, keep_stored: bool = True) -> DataFrame:
+def detect_incidents(incidents: DataFrame, alarms: DataFrame, keep_stored: bool = True, created_details: str = "{}") -> DataFrame:
     """Creates the incidents named by ``alarms`` that do not exist yet (HIGH, INJECTED at the
     alarm time) and marks every alarmed incident detected at that time with its z-score and
-    evidence. The stored severity and z-score win over the alarm's when ``keep_stored``.
+    evidence. The stored severity and z-score win over the alarm's when ``keep_stored``. New incidents start with
+    ``created_details``.
 
     ``alarms`` has incident_id, incident_type, model_name, detected_at, z_score, details."""
     known = incidents.select("incident_id")
@@ -186,7 +187,7 @@ def detect_incidents(incidents: DataFrame, alarms: DataFrame, keep_stored: bool
         F.lit(None).cast("timestamp_ntz").alias("resolved_at"), F.lit("INJECTED").alias("status"),
         F.lit("HIGH").alias("severity"), F.lit(None).cast("double").alias("z_score"),
         F.lit(None).cast("int").alias("blast_radius_rank"), F.lit(None).cast("int").alias("actual_rank"),
-        F.lit("{}").alias("incident_details"), F.col("detected_at").alias("created_at")))
+        F.lit(created_details).alias("incident_details"), F.col("detected_at").alias("created_at")))
     allinc = incidents.unionByName(created)
     a = alarms.select("incident_id", F.col("detected_at").alias("__at"), F.col("z_score").alias("__z"),
                       F.col("details").alias("__details"), F.lit(True).alias("__hit"))

@@ -12,8 +12,10 @@ from tablewatch.functions.ids import hashed_uuid
 from tablewatch.operators import checks
 from tablewatch.plans import loading
 from tablewatch.plans.validation import MARKET_SEGMENTS, negative_price_predicate
-from tablewatch.plans.warehouse import Warehouse, dimension, fact_lineitem_of, fact_orders_of
+from tablewatch.plans.warehouse import (CUSTOMER_COLUMNS, LINEITEM_COLUMNS, ORDER_COLUMNS, PART_COLUMNS, SUPPLIER_COLUMNS, Warehouse,
+                                        dimension, fact_lineitem_of, fact_orders_of)
 from tablewatch.session import work_dir
+from tablewatch.sources.tables import table_path
 
 BUILD_AT = datetime(2026, 12, 1, 0, 0, 0)
 
@@ -32,15 +34,34 @@ MODEL_DEPENDENCIES = {
     "snap_part": ["model.tablewatch.dim_part"],
     "snap_supplier": ["model.tablewatch.dim_supplier"],
 }
-STAGING = ["stg_customer", "stg_supplier", "stg_part", "stg_orders", "stg_lineitem"]
+# Staging models with their source table, columns and, for tables delivered as daily extracts, the key.
+STAGING = {
+    "stg_customer": ("src_customer", CUSTOMER_COLUMNS, None),
+    "stg_supplier": ("supplier_extracts", SUPPLIER_COLUMNS, "s_suppkey"),
+    "stg_part": ("part_extracts", PART_COLUMNS, "p_partkey"),
+    "stg_orders": ("src_orders", ORDER_COLUMNS, None),
+    "stg_lineitem": ("src_lineitem", LINEITEM_COLUMNS, None),
+}
 SNAPSHOTS = ["snap_part", "snap_supplier"]
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publishes a staging model as a view: it stays a query over its source, so rows added
-    to the source later show through."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def staging_sql(path: str, columns: list[tuple[str, str]], key: str | None = None) -> str:
+    """A staging model as a query over the files at ``path``: all rows, or for daily extracts (with a ``key``) the distinct
+    rows of the newest extract that holds the key, and those without a key."""
+    source = f"parquet.`{path}`"
+    renamed = ", ".join(f"{old} AS {new}" for old, new in columns)
+    if key is None:
+        return f"SELECT {renamed} FROM {source}"
+    newest = f"SELECT {key} AS newest_key, max(extracted_at) AS newest_at FROM {source} WHERE {key} IS NOT NULL GROUP BY {key}"
+    return (f"SELECT DISTINCT {renamed} FROM {source} LEFT SEMI JOIN ({newest}) ON {key} = newest_key AND extracted_at = newest_at "
+            f"UNION ALL SELECT DISTINCT {renamed} FROM {source} WHERE {key} IS NULL")
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publishes a staging model as a view. It stays a query over its source's path, which lists the files anew each time,
+    so rows added to the source later show through."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def publish_table(df: DataFrame, path: str) -> DataFrame:
@@ -71,8 +92,8 @@ def build_all(spark: SparkSession, data_dir: str, build_dir: str) -> dict[str, D
     """Publishes every model and snapshot of the build; returns the published DataFrames."""
     wh = Warehouse(spark, data_dir)
     out: dict[str, DataFrame] = {}
-    for name in STAGING:
-        out[name] = publish_view(wh.model(name), name)
+    for name, (source, columns, key) in STAGING.items():
+        out[name] = publish_view(spark, name, staging_sql(table_path(data_dir, source), columns, key))
     out["dim_customer"] = publish_table(dimension(out["stg_customer"]), f"{build_dir}/dim_customer")
     out["dim_supplier"] = publish_table(dimension(out["stg_supplier"]), f"{build_dir}/dim_supplier")
     out["dim_part"] = publish_table(dimension(out["stg_part"]), f"{build_dir}/dim_part")

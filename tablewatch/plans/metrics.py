@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablewatch.functions.names import norm_name
 from tablewatch.functions.stats import safe_rate
-from tablewatch.operators.anomaly import score_series
+from tablewatch.operators.anomaly import null_scores, score_series, trailing_stats
 from tablewatch.sources.tables import read_table
 
 METRIC_ORDER = ["collected_at", "metric_id"]
@@ -82,6 +82,26 @@ def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_model(_metrics(spark, data_dir))
 
 
+def scored_columns(column_metrics: DataFrame, quality_metrics: DataFrame) -> DataFrame:
+    """Every stored null rate of every column scored against the thirty before it, and whether its surge is hidden: the
+    monitor that watches each model's worst column raises no alarm in that run."""
+    series = distinct_metrics(column_metrics).select("metric_id", "model_name", "column_name", "collected_at", "null_rate")
+    n, mean, sd = "baseline_sample_count", "baseline_mean", "baseline_stddev"
+    scored = trailing_stats(series, ["model_name", "column_name"], METRIC_ORDER, {"null_rate": (n, mean, sd)})
+    scored = scored.withColumns(null_scores(F.col("null_rate"), F.col(n), F.col(mean), F.col(sd)))
+    seen = (scored_history(quality_metrics).where("is_null_anomaly").select("model_name", "collected_at").distinct()
+            .withColumn("__seen", F.lit(True)))
+    hidden = F.col("is_null_anomaly") & F.col("__seen").isNull()
+    return scored.join(seen, ["model_name", "collected_at"], "left").select(
+        "metric_id", "model_name", "column_name", "collected_at", "null_rate", n, mean, sd, "null_z_score", "is_null_anomaly",
+        hidden.alias("is_hidden"))
+
+
+def quality_column_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every column's null-rate history, with the surges that an always sparse column hides."""
+    return scored_columns(read_table(spark, data_dir, "quality_column_metrics"), _metrics(spark, data_dir))
+
+
 def daily_last_runs(quality_metrics: DataFrame) -> DataFrame:
     """Per model and calendar day, the day's number of runs and its last run's values."""
     named = distinct_metrics(quality_metrics).withColumn("model_name", norm_name("model_name"))
@@ -165,3 +185,18 @@ from n qualify row_number() over (partition by model_name, day order by collecte
 ROW_COUNT_TREND_SQL = f"select model_name, day, runs, row_count from ({DAILY_LAST_SQL})"
 NULL_PK_TREND_SQL = f"""select model_name, day, null_pk_count,
   case when row_count = 0 then 0.0 else null_pk_count::double / row_count end as null_pk_rate from ({DAILY_LAST_SQL})"""
+QUALITY_COLUMN_HISTORY_SQL = f"""
+with d as (
+  select * from quality_column_metrics where metric_id is not null
+  qualify row_number() over (partition by metric_id order by collected_at) = 1
+), b as (
+  select metric_id, model_name, column_name, collected_at, null_rate, (count(*) over w)::int as n, avg(null_rate) over w as mean,
+    stddev_samp(null_rate) over w as sd
+  from d window w as (partition by model_name, column_name order by collected_at, metric_id rows between 30 preceding and 1 preceding)
+), z as (select *, case when n >= 10 and sd > 1e-12 then (null_rate - mean) / sd end as nz from b
+), a as (
+  select *, coalesce(nz > 2.0, false) or coalesce(n >= 10 and sd <= 1e-12 and null_rate > mean + 1e-12, false) as alarm from z)
+select *, alarm and not exists (select 1 from ({SCORED_HISTORY_SQL}) s where s.is_null_anomaly and s.model_name = a.model_name
+                                and s.collected_at = a.collected_at) as is_hidden
+from a
+"""

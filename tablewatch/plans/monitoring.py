@@ -14,10 +14,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tablewatch.functions.ids import hashed_id, hashed_uuid
 from tablewatch.functions.names import norm_name
+from tablewatch.functions.stats import NULL_Z, VOLUME_Z, is_flat
+from tablewatch.operators import causes, lineage
 from tablewatch.operators.anomaly import BASELINE_ROWS, null_scores, score_series, volume_scores
 from tablewatch.operators.history import append_history
 from tablewatch.operators.incidents import detect_incidents, incident_table, open_by_name, request_verdicts
@@ -25,7 +27,7 @@ from tablewatch.operators.profile import column_null_profile, profile_from_colum
 from tablewatch.plans.metrics import METRIC_ORDER, SCORE_COLUMNS, distinct_metrics
 from tablewatch.plans.warehouse import MODEL_KEYS, Warehouse
 from tablewatch.session import work_dir
-from tablewatch.sources.files import list_dirs
+from tablewatch.sources.files import list_dirs, path_exists, read_text, write_text
 from tablewatch.sources.parquet import read_staged, stage_parquet
 from tablewatch.sources.tables import read_table
 
@@ -129,21 +131,29 @@ def backfill_scores(spark: SparkSession, quality_metrics: DataFrame, out_path: s
     """Scores every distinct metric row and writes the scores partitioned by run date, in
     jobs of ``dates_per_job`` dates. A date is finished when all its rows are written; from
     the first date that is not on, everything is scored again, since its rows belong to the
-    baselines that follow. A job reads all rows from its first to its last date and the
+    baselines that follow. The earliest date whose scores are out of date is noted before anything is
+    written, so a stop in between leaves no stale score. Rows without a time have no place in a series and
+    get no score. A job reads all rows from its first to its last date and the
     thirty before them per model, which is exactly the history each row's baseline needs."""
-    rows = distinct_metrics(quality_metrics).withColumn("run_date", F.to_date("collected_at")).cache()
+    rows = (distinct_metrics(quality_metrics).where("collected_at IS NOT NULL")
+            .withColumn("run_date", F.to_date("collected_at")).persist(StorageLevel.MEMORY_AND_DISK))
     dates = {str(r[0]): r[1] for r in rows.groupBy("run_date").count().orderBy("run_date").collect()}
     done = {}
     if _finished_dates(spark, out_path):
         done = {str(r[0]): r[1] for r in spark.read.parquet(out_path).groupBy("run_date").count().collect()}
     # Rows that came later change the baselines of all rows after them.
     changed = min((d for d in dates if done and d <= max(done) and done.get(d) != dates[d]), default=None)
+    note = f"{out_path}/_scores_to_renew_from"
+    noted = read_text(spark, note).strip() if path_exists(spark, note) else ""
+    changed = min(filter(None, (changed, noted)), default=None)
     todo = [d for d in dates if d not in done or (changed and d >= changed)]
     jobs = [todo[i:i + dates_per_job] for i in range(0, len(todo), dates_per_job)]
     for n, chunk in enumerate(jobs):
+        first = chunk[0]
+        if changed:
+            write_text(spark, note, first)
         if stop_after_jobs is not None and n >= stop_after_jobs:
             break
-        first = chunk[0]
         inside = rows.where(F.col("run_date").between(F.lit(first).cast("date"), F.lit(chunk[-1]).cast("date")))
         w = Window.partitionBy("model_name").orderBy(F.col("collected_at").desc(), F.col("metric_id").desc())
         before = (rows.where(F.col("run_date") < F.lit(first).cast("date"))
@@ -151,6 +161,9 @@ def backfill_scores(spark: SparkSession, quality_metrics: DataFrame, out_path: s
         scored = score_series(inside.unionByName(before), ["model_name"], METRIC_ORDER)
         (scored.where(F.col("run_date").isin(chunk)).select(*SCORE_COLUMNS, "run_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out_path))
+    else:
+        if changed:
+            write_text(spark, note, "")
     rows.unpersist()
     return spark.read.parquet(out_path).select(*SCORE_COLUMNS)
 
@@ -161,6 +174,21 @@ def score_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
                            f"{work_dir(spark, 'metric-scores')}/scores")
 
 
+def _evidence(kind: str) -> Column:
+    """What an alarm rests on, as a JSON object that keeps null values."""
+    if kind == "volume_anomaly":
+        metric, mean, sd, z, threshold = "row_count", "rolling_mean", "rolling_stddev", "z_score", VOLUME_Z
+        values = [F.col("row_count")]
+    else:
+        metric, mean, sd, z, threshold = "column_null_rate", "max_null_baseline_mean", "max_null_baseline_stddev", "null_z_score", NULL_Z
+        values = [F.col("max_null_column").alias("column"), F.col("max_null_rate").alias("null_rate")]
+    flat = is_flat(F.col("baseline_sample_count"), F.col(sd))
+    return F.to_json(F.struct(
+        F.lit("quality_collector").alias("monitor"), F.lit(metric).alias("metric"), F.col(mean).alias("rolling_mean"),
+        F.col(sd).alias("rolling_stddev"), F.col(z).alias("z_score"), F.lit(threshold).alias("threshold"),
+        flat.alias("zero_variance_change"), *values), {"ignoreNullFields": "false"}).alias("details")
+
+
 def correlate(scored: DataFrame, incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Alarms of each model's newest scored row over all spellings of its name, each attached to the open incident of its
     type and model or to a new HIGH incident, then detected at the metric's time keeping
@@ -169,27 +197,23 @@ def correlate(scored: DataFrame, incidents: DataFrame) -> tuple[DataFrame, DataF
     newest = (scored.withColumn("model_name", norm_name("model_name"))
               .withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1))
     alarms = (newest.where("is_volume_anomaly").select("model_name", "metric_id", "collected_at", "z_score",
-                                                       F.lit("volume_anomaly").alias("incident_type"))
+                                                       F.lit("volume_anomaly").alias("incident_type"), _evidence("volume_anomaly"))
               .unionByName(newest.where("is_null_anomaly").select("model_name", "metric_id", "collected_at",
                                                                    F.col("null_z_score").alias("z_score"),
-                                                                   F.lit("null_surge").alias("incident_type"))))
+                                                                   F.lit("null_surge").alias("incident_type"), _evidence("null_surge"))))
     opened = open_by_name(incidents).toDF("__t", "__m", "existing_incident_id")
     links = (alarms.join(opened, (F.col("incident_type") == F.col("__t")) & (F.col("model_name") == F.col("__m")), "left")
              .drop("__t", "__m")
              .withColumn("created", F.col("existing_incident_id").isNull())
              .withColumn("incident_id", F.coalesce("existing_incident_id",
                                                    hashed_id("INC-", "incident_type", "model_name", "metric_id"))))
-    links = links.cache()
-    detections = links.select("incident_id", "incident_type", "model_name", F.col("collected_at").alias("detected_at"),
-                              "z_score", F.to_json(F.struct(F.bround("z_score", 4).alias("z_score"),
-                                                            F.col("metric_id"),
-                                                            F.lit("quality_monitor").alias("detected_by"))).alias("details"))
+    detections = links.select("incident_id", "incident_type", "model_name", F.col("collected_at").alias("detected_at"), "z_score", "details")
     return (links.select("model_name", "incident_type", "metric_id", "existing_incident_id", "created", "incident_id"),
-            detect_incidents(incidents, detections))
+            detect_incidents(incidents, detections, created_details='{"source":"quality_collector"}'))
 
 
-def incident_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links the current quality alarms to incidents; the updated incident table is written."""
+def correlate_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The links of the current quality alarms and the updated incident table, both as written."""
     scored = score_series(distinct_metrics(read_table(spark, data_dir, "quality_metrics")), ["model_name"], METRIC_ORDER)
     incidents = incident_table(request_verdicts(read_table(spark, data_dir, "incident_events"))).persist(StorageLevel.MEMORY_AND_DISK)
     links, updated = correlate(scored, incidents)
@@ -197,7 +221,31 @@ def incident_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
     updated.write.mode("overwrite").parquet(f"{out}/incidents")
     links.write.mode("overwrite").parquet(f"{out}/links")
     incidents.unpersist()
-    return spark.read.parquet(f"{out}/links")
+    return spark.read.parquet(f"{out}/links"), spark.read.parquet(f"{out}/incidents")
+
+
+def incident_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links the current quality alarms to incidents; the updated incident table is written."""
+    return correlate_tables(spark, data_dir)[0]
+
+
+def update_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident table after a quality run: alarmed incidents detected with the evidence in their details, new ones
+    added, all others as they were. ``existing_incident_id`` is null for the new ones."""
+    links, incidents = correlate_tables(spark, data_dir)
+    new = links.where("created").select("incident_id", F.lit(True).alias("__new"))
+    existing = F.when(F.col("__new").isNull(), F.col("incident_id"))
+    return incidents.join(new, "incident_id", "left").select(
+        "incident_id", existing.alias("existing_incident_id"), "incident_type", "affected_model", "status", "severity", "injected_at",
+        "detected_at", "z_score", "incident_details")
+
+
+def alarm_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of each day's alarms are causes and which follow from alarms upstream."""
+    alarms = (score_metric_history(spark, data_dir).where("is_volume_anomaly OR is_null_anomaly")
+              .select(F.to_date("collected_at").alias("alarm_date"), "model_name"))
+    manifest = lineage.newest_manifest(read_table(spark, data_dir, "manifest_nodes"))
+    return causes.alarm_root_causes(alarms, lineage.lineage_nodes(manifest), lineage.lineage_edges(manifest))
 
 
 STAGE_COLUMNS = ["_source", "_loaded_at", "o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate",

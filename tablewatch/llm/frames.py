@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -39,6 +40,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 <<
             yield batch.slice(low, high - low)
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system: Python workers live on, and what follows in the executor needs the room."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def binary_column(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Consecutive stretches of ``data`` as one binary value each; ``ends`` are element offsets."""
     offsets = np.concatenate([[0], ends]).astype(np.int64) * data.itemsize

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.llm.bpe import encoder_of, tokenizer_text
-from tablewatch.llm.frames import binary_column, id_and_text, slices, stored
+from tablewatch.llm.frames import binary_column, give_back_memory, id_and_text, slices, stored
 
 REMEMBERED = 300_000  # words kept by a worker, about 50 MB: packing follows other work in the same workers
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     definition = tokenizer_text(tokenizer, tokenizer_dir)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()  # what earlier work of this worker left behind
+        give_back_memory()
         encoder = encoder_of(definition, REMEMBERED)
         for batch in slices(batches, "text", 2 << 20):
             ids, ends = encoder.encode(batch.column("text"))
@@ -48,6 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()),
                  pa.array(piece * capacity, pa.int64()), pa.array(length, pa.int64()),
                  binary_column(ids, np.cumsum(length))], names=["doc_id", "piece", "start", "length", "ids"])
+        give_back_memory()
 
     return id_and_text(docs).mapInArrow(cut, PIECES)
 

@@ -37,6 +37,20 @@ def downstream_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.downstream_assets(ops.lineage_edges(_newest(spark, data_dir)))
 
 
+def reach_both_ways(edges: DataFrame, smallest: int = 8192) -> DataFrame:
+    """About how many other vertices lie downstream and upstream of every vertex."""
+    turned = edges.select(F.col("downstream_node").alias("upstream_node"), F.col("upstream_node").alias("downstream_node"))
+    down = ops.reach(edges, smallest).withColumnRenamed("reached", "descendants")
+    up = ops.reach(turned, smallest).withColumnRenamed("reached", "ancestors")
+    return (ops.vertex_degrees(edges).select("node_id").join(down, "node_id", "left").join(up, "node_id", "left")
+            .select("node_id", F.coalesce("descendants", F.lit(0.0)).alias("descendants"), F.coalesce("ancestors", F.lit(0.0)).alias("ancestors")))
+
+
+def lineage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much hangs on each asset, and on how much it depends, for graphs too large to list all pairs."""
+    return reach_both_ways(ops.lineage_edges(_newest(spark, data_dir)))
+
+
 def lineage_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of descendants per upstream node and depth."""
     return (downstream_assets(spark, data_dir).groupBy("root", "depth")

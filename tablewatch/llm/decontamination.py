@@ -3,20 +3,28 @@
 By the q-gram lemma, a passage of ``m`` bytes with at most ``k`` edits still shares ``m + 1 - q * (k + 1)`` of
 its q-grams with the benchmark item, all on neighbouring diagonals (position in the text minus position in
 the item). Shared q-grams are counted in overlapping bands of diagonals, only bands that reach the bound are
-kept, and an alignment within the band decides. No passage within the budget is missed."""
+kept, and an alignment within the band decides. No passage within the budget is missed. Short items are found by
+the same search with a budget of zero, as whole words."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.llm.frames import slices
+
 Q = 8
+#: Shared q-grams, or cells of aligned text, that are held at a time.
+AT_ONCE = 1 << 22
 MATCH = "array<struct<item_id: long, start: long, edits: int>>"
 _FOLD = np.arange(256, dtype=np.uint8)  # ASCII letters to lower case, white space to a space
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
+_IN_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BITS = np.uint64(64 - 20)
 
@@ -30,17 +38,32 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive stretches of ``sizes`` that add up to about ``AT_ONCE`` each."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // AT_ONCE, prepend=0))
+    edges = [0, *(int(c) for c in cuts if c), len(sizes)]
+    return (slice(low, high) for low, high in zip(edges, edges[1:]) if low < high)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every key once, in order, with the sum of its counts."""
+    once, at = np.unique(keys, return_inverse=True)
+    return once, np.bincount(at, weights=counts, minlength=len(once)).astype(np.int64)
+
+
 class PassageIndex:
     """All q-grams of the benchmark items with their places, and the edit budget of each item."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, shortest: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, shortest: int, shortest_edited: int):
         encoded = [(i, _FOLD[np.frombuffer(text.encode(), dtype=np.uint8)]) for i, text in items if text]
-        encoded = [(i, data) for i, data in encoded if len(data) >= shortest]
+        encoded = [(i, data) for i, data in encoded if len(data) >= max(shortest, Q)]
         self.ids = [i for i, _ in encoded]
         self.items = [data for _, data in encoded]
         self.sizes = np.array([len(data) for data in self.items], dtype=np.int64)
         # The lemma's bound must stay positive for the filter to work.
         self.budgets = np.minimum((self.sizes * error_rate).astype(np.int64), self.sizes // Q - 1)
+        self.budgets[self.sizes < shortest_edited] = 0
+        self.whole = self.sizes < shortest_edited
         grams = [_grams(data) for data in self.items]
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, dtype=np.int64)
@@ -51,29 +74,28 @@ class PassageIndex:
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[(self.grams * _SPREAD) >> _BITS] = True
 
-    def shared(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Item and diagonal of every q-gram that ``data`` shares with an item."""
-        items, diagonals = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    def shared(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Item and diagonal of every q-gram that ``data`` shares with an item, some at a time: a text and an item that
+        repeat one q-gram share it as often as the product of both counts."""
         for low in range(0, len(data), 1 << 20):
             grams = _grams(data[low:low + (1 << 20) + Q - 1])
             hits = np.flatnonzero(self.maybe[(grams * _SPREAD) >> _BITS])
             at = np.minimum(np.searchsorted(self.grams, grams[hits]), len(self.grams) - 1)
             same = self.grams[at] == grams[hits]
             hits, at = hits[same], at[same]
-            n = self.count[at]
-            entry = np.arange(n.sum()) + np.repeat(self.first[at] - (np.cumsum(n) - n), n)
-            items.append(self.item[entry])
-            diagonals.append(np.repeat(hits + low, n) - self.place[entry])
-        return np.concatenate(items), np.concatenate(diagonals)
+            for part in _parts(self.count[at]):
+                n = self.count[at[part]]
+                entry = np.arange(n.sum()) + np.repeat(self.first[at[part]] - (np.cumsum(n) - n), n)
+                yield self.item[entry], np.repeat(hits[part] + low, n) - self.place[entry]
 
     def bands(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Item and first diagonal of the bands whose q-gram count reaches the bound."""
-        item, diagonal = self.shared(data)
-        width = self.budgets[item] + 1
-        band = diagonal // width + 1  # a diagonal may be negative; each lies in this band and the one before
-        keys, counts = np.unique((item << 40) + band + (1 << 20), return_counts=True)
-        both, at = np.unique(np.concatenate([keys, keys - 1]), return_inverse=True)
-        counts = np.bincount(at, weights=np.concatenate([counts, counts]), minlength=len(both))
+        keys, counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        for item, diagonal in self.shared(data):
+            band = diagonal // (self.budgets[item] + 1) + 1  # may be negative; each lies in this band and the one before
+            more, n = np.unique((item << 40) + band + (1 << 20), return_counts=True)
+            keys, counts = _summed(np.concatenate([keys, more]), np.concatenate([counts, n]))
+        both, counts = _summed(np.concatenate([keys, keys - 1]), np.concatenate([counts, counts]))
         item, band = both >> 40, (both & ((1 << 40) - 1)) - (1 << 20) - 1
         kept = counts >= self.sizes[item] + 1 - Q * (self.budgets[item] + 1)
         return item[kept], band[kept] * (self.budgets[item[kept]] + 1)
@@ -113,28 +135,35 @@ class PassageIndex:
         data = _FOLD[np.concatenate([x for part in encoded for x in (part, gap)] or [gap])]
         starts = np.cumsum([0, *(len(part) + len(gap) for part in encoded)])
         found: list[dict[int, dict]] = [{} for _ in encoded]
-        items, diagonals = self.bands(data)
-        for item, edits, end in zip(items.tolist(), *(x.tolist() for x in self.align(data, items, diagonals))):
-            doc = int(np.searchsorted(starts, end - 1, side="right")) - 1
-            if edits <= self.budgets[item] and edits < found[doc].get(item, {"edits": 1 << 30})["edits"]:
-                start = max(0, end - int(self.sizes[item]) - int(starts[doc]))
-                found[doc][item] = {"item_id": self.ids[item], "start": start, "edits": edits}
+        all_items, diagonals = self.bands(data)
+        longest_first = np.argsort(-self.sizes[all_items], kind="stable")
+        for part in _parts(self.sizes[all_items[longest_first]]):
+            items = all_items[longest_first[part]]
+            aligned = self.align(data, items, diagonals[longest_first[part]])
+            for item, edits, end in zip(items.tolist(), *(x.tolist() for x in aligned)):
+                doc = int(np.searchsorted(starts, end - 1, side="right")) - 1
+                if edits <= self.budgets[item] and edits < found[doc].get(item, {"edits": 1 << 30})["edits"]:
+                    start = end - int(self.sizes[item])
+                    if self.whole[item] and (_IN_WORD[data[[start, end - 1]]] & _IN_WORD[data[[start - 1, end]]]).any():
+                        continue  # part of a longer word
+                    found[doc][item] = {"item_id": self.ids[item], "start": max(0, start - int(starts[doc])), "edits": edits}
         return [list(matches.values()) for matches in found]
 
 
-def benchmark_passages(text: Column | str, benchmark: DataFrame, error_rate: float = 0.1, shortest: int = 32,
-                       most_bytes: int = 64 << 20) -> Column:
+def benchmark_passages(text: Column | str, benchmark: DataFrame, error_rate: float = 0.1, shortest: int = Q,
+                       shortest_edited: int = 32, most_bytes: int = 64 << 20) -> Column:
     """The benchmark items (``item_id``, ``text``) that a text contains with up to ``error_rate`` edits per byte,
     where each passage starts (in UTF-8 bytes, give or take its edits), and its edits.
 
-    Case of ASCII letters and the kind of white space don't count. Null and empty texts contain nothing. Null
-    items and those under ``shortest`` bytes, which occur by chance, are not searched for. The index of the items
-    goes to every task, so a benchmark over ``most_bytes`` is refused; pass it in parts."""
+    Case of ASCII letters and the kind of white space don't count. Null and empty texts contain nothing. Items under
+    ``shortest_edited`` bytes count only as whole words without an edit. Null items and those under ``shortest`` bytes
+    (8 at least), which occur by chance, are not searched for. The index of the items goes to every task, so a
+    benchmark over ``most_bytes`` is refused; pass it in parts."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > most_bytes:
         raise ValueError(f"the benchmark holds {size} bytes of text; search for {most_bytes} at a time")
     items = [(row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").distinct().collect()]
-    index = PassageIndex(items, error_rate, shortest)
+    index = PassageIndex(items, error_rate, shortest, shortest_edited)
 
     @F.arrow_udf(MATCH)
     def find(texts: pa.Array) -> pa.Array:
@@ -142,8 +171,8 @@ def benchmark_passages(text: Column | str, benchmark: DataFrame, error_rate: flo
         if not index.ids:
             return pa.array([[] for _ in texts], kind)
         rows = []
-        for low in range(0, len(texts), 512):
-            rows += index.find(texts.slice(low, 512))
+        for part in slices([pa.record_batch([texts], ["text"])], "text", 2 << 20):
+            rows += index.find(part.column("text"))
         return pa.array(rows, kind)
 
     return find(text)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 <<
         values = batch.column(column)
         if not len(values):
             continue
-        sizes = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(values), 0), dtype=np.int64))
+        sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(values), 0), dtype=np.int64))
         cuts = np.flatnonzero(np.diff(sizes // max_bytes, prepend=0)) if sizes[-1] > max_bytes else []
         edges = [0, *(int(c) for c in cuts if c), batch.num_rows]
         for low, high in zip(edges, edges[1:]):

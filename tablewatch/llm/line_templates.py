@@ -68,11 +68,13 @@ def line_templates(lines: DataFrame, alike: float) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, depth: int = 4, alike: float = 0.75, long_line: int = 8,
-                    short_repeats: int = 20) -> DataFrame:
+                    short_share: float = 0.0005) -> DataFrame:
     """``doc`` and the positions ``drop`` of its lines whose template occurred before, in document order.
 
     A template recurs if two documents hold it. Templates under ``long_line`` tokens, which recur by chance, must
-    also occur ``short_repeats`` times. Its first line, by ``doc_id`` and position, stays."""
+    also occur ``short_share`` times per document of the corpus, so that its size doesn't matter. The first line of a
+    template, by ``doc_id`` and position, stays."""
+    short_repeats = short_share * docs.count()
     lines = stored(line_table(docs, depth), "lines")
     order = F.struct("doc_id", "doc", "pos")
     shared = F.min("doc") != F.max("doc")
@@ -94,13 +96,13 @@ def recurring_lines(docs: DataFrame, depth: int = 4, alike: float = 0.75, long_l
 
 
 def without_recurring_lines(docs: DataFrame, depth: int = 4, alike: float = 0.75, long_line: int = 8,
-                            short_repeats: int = 20, dropped: str | None = None) -> DataFrame:
+                            short_share: float = 0.0005, dropped: str | None = None) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; ``dropped`` names a column for their number.
 
     Every row stays: a copy of an earlier document is left with an empty text. Null and empty texts and blank
     lines stay as they are, and so do repeats within one document. Rows with equal ``doc_id`` and ``text`` are one
     document. Other columns pass through."""
-    found = recurring_lines(docs, depth, alike, long_line, short_repeats).select(
+    found = recurring_lines(docs, depth, alike, long_line, short_share).select(
         F.col("doc").alias("_line_doc"), F.col("drop").alias("_line_drop"))
     joined = docs.withColumn("_line_doc", _document_key()).join(found, "_line_doc", "left")
     lines = F.split("text", "\n")

@@ -2,13 +2,16 @@
 
 import os
 import tempfile
+import time
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Window, functions as F
 
-from support import data_root
+from support import assert_same, data_root, duckdb_rows
 from tablewatch.operators.freshness import last_updated
 from tablewatch.plans.metrics import scored_history
-from tablewatch.streaming.freshness_watch import current_state, run_watch
+from tablewatch.streaming.freshness_watch import CHECK_AT, current_state, run_watch
+from tablewatch.streaming.silence_alarms import STREAM_SILENCE_ALARMS_SQL, current_alarms, start_watch
 from tablewatch.streaming.volume_alerts import alerts_of, current_alerts, run_alerts
 
 
@@ -57,3 +60,31 @@ def test_freshness_watch_equals_batch(spark):
     doubled = commits.unionByName(spark.read.parquet(files[-1]))
     want = {tuple(r) for r in last_updated(doubled).select("model_name", "last_updated_at", "commits").collect()}
     assert got == want
+
+
+def test_silence_alarms_follow_late_commits_over_restarts(spark):
+    commits = spark.read.parquet(os.path.join(data_root(), "odd", "table_commits.parquet"))
+    base = tempfile.mkdtemp(prefix="silence-test-")
+    src, state = os.path.join(base, "src"), os.path.join(base, "state")
+    for part in range(3):
+        commits.where(F.abs(F.hash("committed_at")) % 3 == part).coalesce(1).write.mode("append").parquet(src)
+        start_watch(spark, src, "*.parquet", commits.schema, state, every=None, now=CHECK_AT).awaitTermination()
+    got = current_alarms(spark, state).where(F.col("breached_at") < F.lit(CHECK_AT).cast("timestamp_ntz"))
+    assert_same(got, duckdb_rows(os.path.join(data_root(), "odd"), STREAM_SILENCE_ALARMS_SQL, ["table_commits"]))
+
+
+def test_silence_raises_an_alarm_without_another_commit(spark):
+    base = tempfile.mkdtemp(prefix="silence-timer-test-")
+    src, state = os.path.join(base, "src"), os.path.join(base, "state")
+    last = datetime.now(timezone.utc) - timedelta(hours=24) + timedelta(seconds=25)
+    spark.createDataFrame([("fact_orders", last.strftime("%Y-%m-%dT%H:%M:%SZ"))], "model_name string, committed_at string").write.parquet(src)
+    query = start_watch(spark, src, "*.parquet", spark.read.parquet(src).schema, state, every="1 second")
+    try:
+        seen, end = [], time.time() + 90
+        while time.time() < end and not (seen and seen[-1]):
+            time.sleep(1)
+            if query.recentProgress and any(p.numInputRows for p in query.recentProgress):
+                seen.append(current_alarms(spark, state).count())
+        assert seen[0] == 0 and seen[-1] == 1
+    finally:
+        query.stop()

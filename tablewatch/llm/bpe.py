@@ -91,7 +91,7 @@ class ColumnEncoder:
         bounds = np.asarray(words.offsets, dtype=np.int64)
         flat = words.flatten().dictionary_encode()
         codes = np.asarray(flat.indices, dtype=np.int64)
-        vocabulary = flat.dictionary.to_pylist()
+        vocabulary = flat.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         table = list(map(self.words.get, vocabulary))  # words as they stand inside a text, known from earlier slices
         for i, ids in enumerate(table):
             if ids is None:

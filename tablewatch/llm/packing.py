@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewatch.llm.bpe import encoder_of, tokenizer_text
 from tablewatch.llm.frames import binary_column, give_back_memory, id_and_text, slices, stored
 
-REMEMBERED = 300_000  # words kept by a worker, about 50 MB: packing follows other work in the same workers
+REMEMBERED = 300_000  # words and parts kept by a worker, about 50 MB: packing follows other work in the same workers
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 

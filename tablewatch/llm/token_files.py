@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.llm.bpe import encoder_of, tokenizer_text
-from tablewatch.llm.frames import binary_column, id_and_text, slices, stored
+from tablewatch.llm.frames import binary_column, give_back_memory, id_and_text, slices, stored
 from tablewatch.session import work_dir
 
 STRIDE = 256
 LONGEST = 20
+REMEMBERED = 300_000  # words that a worker keeps; the sort before it needs the rest of the memory
 BLOCKS = "start long, doc_ids array<long>, lengths array<int>, checkpoints binary, bits binary"
 
 
@@ -103,7 +104,8 @@ def write_token_files(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", end
     definition = tokenizer_text(tokenizer, tokenizer_dir)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = encoder_of(definition), 0
+        give_back_memory()
+        encoder, start = encoder_of(definition, REMEMBERED), 0
         for batch in slices(batches, "text"):
             ids, ends = encoder.encode(batch.column("text"))
             ids = np.insert(ids, ends, end_id).astype("<u4")
@@ -120,6 +122,7 @@ def write_token_files(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", end
                     "ids": ids[begin:int(ends[high - 1])].tobytes(),
                     "seen": seen.tolist() if first else [], "counts": count[seen].tolist() if first else []}], schema)
             start += len(ids)
+        give_back_memory()
 
     schema = pa.schema([("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())),
                         ("ids", pa.binary()), ("seen", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))])

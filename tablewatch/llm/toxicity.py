@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.llm.frames import give_back_memory
+
 RESULT = "struct<score: double, spans: array<struct<start: int, end: int>>>"
 _CORE = re.compile(r"[^\W\d_].*[^\W\d_]|[^\W\d_]")
 
@@ -255,6 +257,7 @@ def toxicity(text: Column | str, docs: DataFrame, labels: DataFrame, learn: Colu
     toxic and ``most_clean`` clean ones. Null and empty texts get the score of a text without toxic words. If the
     labels tell nothing apart, every score is 0."""
     field = train(*training_sample(docs, labels, learn, most_toxic, most_clean))
+    give_back_memory()
 
     @F.arrow_udf(RESULT)
     def tag(texts: pa.Array) -> pa.Array:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from array import array
 
 import numpy as np
@@ -18,12 +17,14 @@ from tokenizers import Tokenizer
 
 from tablewatch.llm.frames import ragged_take
 
-# Letters with optional closing punctuation: two stretches that every pre-tokenizer here keeps apart.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Stretches of letters, stretches of marks and single line breaks: every pre-tokenizer here keeps them apart.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
+PART = f"Ġ?[{LETTERS}]+|Ġ?[{MARKS}]+|\n"
+PLAIN_WORD = f"\\A[{LETTERS}{MARKS}](?:\n?[{LETTERS}{MARKS}])*\\z"
 # A space between two other white-space characters, or after one at the end of a text.
 INNER_SPACE = "[\\s\\x0b\\x{85}\\p{Z}] ([\\s\\x0b\\x{85}\\p{Z}]|$)"
 
-REMEMBERED = 1_200_000  # words and parts that a worker keeps, about 200 MB; callers with less room ask for fewer
+REMEMBERED = 1_200_000  # parts and odd words that a worker keeps, about 200 MB; callers with less room ask for fewer
 
 
 def _byte_alphabet() -> dict[int, str]:
@@ -49,37 +50,47 @@ class ColumnEncoder:
         alphabet = _byte_alphabet()
         self.line_break = array("I", self._whole("\n")).tobytes()
         self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         self.letters = {c: "".join(alphabet[b] for b in chr(c).encode()) for c in range(256)}
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _part(self, part: str) -> bytes:
-        """Ids of one stretch of letters or of marks, which byte pairs never cross."""
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
-        return ids
-
-    def _word(self, word: str, space: bool) -> bytes:
-        """Ids of one word, after a space or not; a single line break between two words splits them."""
-        plain = PLAIN_WORD.fullmatch(word)
-        if plain:
-            letters, marks = plain.groups()
-            letters = (letters.lower() if self.lowers else letters).translate(self.letters)
-            ids = self._part("Ġ" + letters if space else letters)
-            return ids + self._part(marks) if marks else ids
-        head, line_break, tail = word.partition("\n")
-        if line_break and PLAIN_WORD.fullmatch(head) and PLAIN_WORD.fullmatch(tail):
-            return self._word(head, space) + self.line_break + self._word(tail, False)
-        return array("I", self._whole(" " + word if space else word)).tobytes()
+        """Ids of one part as ``_words`` names it."""
+        if part[0] in "\0\1":
+            return array("I", self._whole(" " * ord(part[0]) + part[1:])).tobytes()
+        if part == "\n":
+            return self.line_break
+        if self.lowers:
+            part = part[0] + part[1:].lower() if part[0] == "Ġ" else part.lower()
+        return array("I", [t.id for t in self.model.tokenize(part if part.removeprefix("Ġ").isascii() else part.translate(self.letters))]).tobytes()
+
+    def _words(self, words: pa.Array, space: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and how many each has; with ``space``, each stands after one.
+
+        Plain words fall into parts that byte pairs never cross, "Ġ" standing for the space before the first. Far fewer parts than
+        words differ. Any other word is one part, named by the number of spaces before it (as a control character) and itself."""
+        def after(prefix: str) -> pa.Array:
+            return pc.binary_join_element_wise(pa.scalar(prefix, words.type), words, pa.scalar("", words.type))
+
+        split = pc.utf8_rtrim(pc.replace_substring_regex(after("Ġ") if space else words, PART, "\\0 "), " ")
+        parts = pc.split_pattern(pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), split, after("\1" if space else "\0")), " ")
+        bounds = np.asarray(parts.offsets, dtype=np.int64)
+        flat = parts.flatten().dictionary_encode()
+        names = flat.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        table = list(map(self.parts.get, names))  # known from earlier slices
+        for i, ids in enumerate(table):
+            if ids is None:
+                table[i] = self.parts[names[i]] = self._part(names[i])
+        ids, sizes = joined(table)
+        codes = np.asarray(flat.indices, dtype=np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])[bounds - bounds[0]]
+        return ids[ragged_take((np.cumsum(sizes) - sizes)[codes], sizes[codes])], np.diff(ends)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids end."""
-        if len(self.parts) + len(self.words) > self.remembered:
+        if len(self.parts) > self.remembered:
             self.parts.clear()
-            self.words.clear()
         whole = np.zeros(len(texts), dtype=bool)
         for token in self.added:
             whole |= np.asarray(pc.match_substring(texts, token, ignore_case=self.lowers))
@@ -91,23 +102,13 @@ class ColumnEncoder:
         bounds = np.asarray(words.offsets, dtype=np.int64)
         flat = words.flatten().dictionary_encode()
         codes = np.asarray(flat.indices, dtype=np.int64)
-        vocabulary = flat.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
-        table = list(map(self.words.get, vocabulary))  # words as they stand inside a text, known from earlier slices
-        for i, ids in enumerate(table):
-            if ids is None:
-                word = vocabulary[i]
-                table[i] = self.words[word] = self._word(word, self.keeps_space)
+        ids, lengths = self._words(flat.dictionary, self.keeps_space)
         firsts, bounds = bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
-        if self.keeps_space:  # the first word of a text has no space before it
-            opening = texts.dictionary_encode() if not len(codes) else pc.take(flat.dictionary, pa.array(codes[firsts]))
-            known: dict[str, int] = {}
-            for at, word in zip(firsts, opening.to_pylist()):
-                if word not in known:
-                    known[word] = len(table)
-                    table.append(self._word(word, False) if word else b"")
-                codes[at] = known[word]
-        lengths = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
-        ids = np.frombuffer(b"".join(table), dtype=np.uint32)
+        if self.keeps_space and len(codes):  # the first word of a text has no space before it
+            opening = pc.take(flat.dictionary, pa.array(codes[firsts])).dictionary_encode()
+            codes[firsts] = len(lengths) + np.asarray(opening.indices, dtype=np.int64)
+            more, sizes = self._words(opening.dictionary, False)
+            ids, lengths = np.concatenate([ids, more]), np.concatenate([lengths, sizes])
         starts = np.cumsum(lengths) - lengths
         sizes = lengths[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
@@ -120,6 +121,11 @@ class ColumnEncoder:
         return out, ends
 
 
+def joined(table: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all entries in a row, and how many each has."""
+    return np.frombuffer(b"".join(table), dtype=np.uint32), np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
+
+
 @functools.lru_cache(maxsize=4)
 def encoder_of(tokenizer_json: str, remembered: int = REMEMBERED) -> ColumnEncoder:
     """One encoder per tokenizer and Python worker."""

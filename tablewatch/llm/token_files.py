@@ -20,7 +20,7 @@ from tablewatch.session import work_dir
 
 STRIDE = 256
 LONGEST = 20
-REMEMBERED = 300_000  # words that a worker keeps; the sort before it needs the rest of the memory
+REMEMBERED = 600_000  # parts of words that a worker keeps, about 100 MB; the sort before it needs the rest of the memory
 BLOCKS = "start long, doc_ids array<long>, lengths array<int>, checkpoints binary, bits binary"
 
 

@@ -1,12 +1,16 @@
 """Packing and token files against the tokenizers library itself."""
 
 import os
-from collections import defaultdict
+import sys
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from tablewatch.llm import packing, token_files
+from tablewatch.llm.bpe import ColumnEncoder, tokenizer_text
 
 
 def library_ids(docs, name, end_id):
@@ -45,3 +49,21 @@ def test_code_lengths_are_limited_and_fill_the_code_space():
 def test_empty_tables(spark, no_docs):
     assert packing.packed_documents(no_docs).count() == 0
     assert token_files.read_token_files(spark, token_files.write_token_files(no_docs)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_work_grows_with_the_parts_of_words_not_with_the_words(name):
+    stems = [a + b for a in ("river", "Éte", "old", "boat", "Ñu") for b in ("s", "ing", "ö", "A", "er", "ly")]
+    marks = [".", ",", "!?", "...", ";:", ",.", "?"]
+    words = [f"{a}{mark}{between}{b}" for a in stems for b in stems for mark in marks for between in ("", "\n")]
+    odd = ["x1", "don't", "\nend", "Ġa", "\0", "\1b", "a\n\nb", "...\n", "日本", "a\t", ""]
+    texts = [" ".join(words), words[1], ". " + " ".join(odd), "", *odd]
+    encoder, calls = ColumnEncoder(tokenizer_text(name)), Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        ids, ends = encoder.encode(pa.array(texts))
+    finally:
+        sys.setprofile(None)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert calls["call"] < len(words) / 4
